@@ -32,7 +32,16 @@ def _fetch(url: str, timeout: float, retries: int) -> tuple[str | None, str | No
 
 
 def fetch_pages(requests: DataFrame, timeout: float = 30.0, retries: int = 2) -> DataFrame:
-    """``(url, body, error, fetched_at)`` per request, fetched in Arrow batches on the executors."""
+    """``(url, body, error, fetched_at)`` per request, fetched in Arrow batches on the executors.
+
+    The fetch code is shipped with the task (pickled by value), so executors
+    need no copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -55,3 +55,13 @@ def gold_publish(
     counts = store.overwrite(stock_alert_counts(inventory, policy), "gold", "stock_alerts")
     row = counts.first()
     return GoldResult(counts, int(row.low_stock_count), int(row.over_stock_count))
+
+
+def report_path(store: LakeStore, name: str) -> str | None:
+    """Storage folder of a published report's current version."""
+    return store.current_version("gold", name)
+
+
+def report_sql(store: LakeStore, sql: str) -> DataFrame:
+    """Runs analyst SQL; reports are addressable as ``gold.<name>`` or ``parquet.`<path>```."""
+    return store.spark.sql(sql)
