@@ -142,7 +142,7 @@ def merge_rows(snapshot: DataFrame, source: DataFrame, policy: StockPolicy = DEF
         F.count(F.col("s.product_id")).alias("_matches"),
         F.max(F.struct(*[F.col(f"s.{c}").alias(c) for c in cols])).alias("_src"),
     )
-    worst = per_target.agg(F.max("_matches")).scalar()
+    worst = F.coalesce(per_target.agg(F.max("_matches")).scalar(), F.lit(0))
     kept_or_updated = per_target.where(worst < 2).select(
         *[
             F.when(F.col("_matches") == 1, F.col(f"_src.{c}")).otherwise(F.col(c)).alias(c)

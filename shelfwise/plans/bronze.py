@@ -60,6 +60,17 @@ def bronze_load(
     return BronzeResult(rows, n, True)
 
 
+_GLOB_CHARS = "\\[]{}*?"
+
+
+def _readable_path(uri: str) -> str:
+    """A listed (URL-encoded) file URI as a path the file reader takes literally."""
+    from urllib.parse import unquote
+
+    plain = unquote(uri)
+    return "".join("\\" + ch if ch in _GLOB_CHARS else ch for ch in plain)
+
+
 def bronze_load_folder(
     spark: SparkSession,
     landing_dir: str,
@@ -76,7 +87,8 @@ def bronze_load_folder(
     listing = list_landing(spark, landing_dir, glob)
     if existing is not None:
         listing = unabsorbed(listing, existing.select("source_file"), column="file_path")
-    paths = [r.file_path for r in listing.select("file_path").distinct().collect()]
+    # Only the names of new files reach the driver, as in any file listing.
+    paths = [_readable_path(r.file_path) for r in listing.select("file_path").distinct().collect()]
     if not paths:
         empty = spark.createDataFrame([], "file_path string, modified_at timestamp, size_bytes bigint, body string")
         return bronze_load(empty, empty.select(F.col("file_path").alias("source_file")), store, run_time)

@@ -46,10 +46,11 @@ def list_landing(spark: SparkSession, landing_dir: str, glob: str = "*.json") ->
 
 def read_landing(spark: SparkSession, paths: str | list[str], glob: str = "*.json") -> DataFrame:
     """One row per landed file with its whole text as ``body``."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if isinstance(paths, str):
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(paths)
+    # text() sets its own wholetext option, so it is passed here, not via option().
+    df = reader.text(paths, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
