@@ -53,9 +53,9 @@ def bronze_load(
     """
     ensure_checkpoint_dir(landing.sparkSession)
     rows = load_new_rows(landing, loaded, run_time).checkpoint(eager=True)
-    if rows.isEmpty():
-        return BronzeResult(rows, 0, False)
     n = rows.count()
+    if n == 0:
+        return BronzeResult(rows, 0, False)
     store.append(rows, RAW_LAYER, RAW_TABLE)
     return BronzeResult(rows, n, True)
 

@@ -93,11 +93,17 @@ def explode_elements(parsed: DataFrame, *keep: str) -> DataFrame:
     Elements keep their array position; a null element stays as a row whose
     fields all read as null. Files without elements give no rows.
     """
-    return parsed.where(F.col("elements") > 0).select(
+    # An outer explode and a filter on the generated position: a filter on
+    # the array itself (written here or inferred for an inner explode) would
+    # be pushed below the projection and parse every body again.
+    exploded = parsed.select(
         F.col("file_path").alias("source_file"),
         *keep,
-        F.posexplode("products").alias("source_pos", "e"),
-    ).withColumn("source_pos", F.col("source_pos").cast("bigint"))
+        F.posexplode_outer("products").alias("source_pos", "e"),
+    )
+    return exploded.where(F.col("source_pos").isNotNull()).withColumn(
+        "source_pos", F.col("source_pos").cast("bigint")
+    )
 
 
 def field_text(name: str, element: str = "e") -> Column:
