@@ -173,12 +173,16 @@ def merge_rows(spark, data_dir):
     return merge.merge_rows(_inventory(spark, data_dir), _pending(spark, data_dir))
 
 
+def _pending_versions(spark, data_dir):
+    return merge.pending_versions(_t(spark, data_dir, "raw_products"), _t(spark, data_dir, "merged_files"))
+
+
 def upsert_latest(spark, data_dir):
-    return merge.upsert_latest(_inventory(spark, data_dir), _pending(spark, data_dir))
+    return merge.upsert_latest(_inventory(spark, data_dir), _pending_versions(spark, data_dir))
 
 
 def merge_history(spark, data_dir, run_time=DEFAULT_RUN_TIME):
-    upserted = merge.upsert_latest(_inventory(spark, data_dir), _pending(spark, data_dir))
+    upserted = merge.upsert_latest(_inventory(spark, data_dir), _pending_versions(spark, data_dir))
     store = LakeStore.fresh(spark, "merge_history")
     store.append(merge.merge_counts(upserted, run_time), "silver", "merge_history")
     return store.read_appended("silver", "merge_history")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.timeutil import timestamp_literal
 from shelfwise.operators.alerts import low_stock_alerts, overstock_alerts
 from shelfwise.operators.clean import product_dimension
-from shelfwise.operators.merge import pending_rows, unabsorbed, upsert_latest
+from shelfwise.operators.merge import pending_versions, unabsorbed, upsert_latest
 from shelfwise.policy import DEFAULT_POLICY, DEFAULT_RUN_TIME, StockPolicy
 from shelfwise.schemas import INVENTORY_COLUMNS, MERGE_HISTORY_SCHEMA
 from shelfwise.sources.tables import LakeStore
@@ -45,7 +45,7 @@ def silver_refresh(
     """
     products = store.overwrite(product_dimension(raw, policy), "silver", "products")
 
-    pending = pending_rows(raw, merged_files, policy)
+    pending = pending_versions(raw, merged_files, policy)
     upserted = upsert_latest(snapshot, pending, policy)
     counts = Observation("merge_counts")
     observed = upserted.observe(
