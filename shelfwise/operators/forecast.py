@@ -6,9 +6,10 @@ fitted on the driver and nothing leaves the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.neighbors import with_neighbors
 from shelfwise.functions.rules import stock_state
 from shelfwise.operators.clean import clean_versions, product_dimension
 from shelfwise.operators.history import stock_change_events
@@ -26,11 +27,9 @@ def stockout_forecast(raw: DataFrame, prior_weight: float = 5.0, policy: StockPo
     that state with ``prior_weight`` pseudo-observations (empirical Bayes),
     so products with short histories fall back on the population.
     """
-    w = Window.partitionBy("product_id").orderBy("ingestion_time", "source_file")
     v = clean_versions(raw, policy).withColumn("state", stock_state("stock", policy))
-    v = v.withColumn("next_state", F.lead("state").over(w)).withColumn(
-        "is_last", F.lead(F.lit(1)).over(w).isNull()
-    )
+    v = with_neighbors(v, "product_id", ["ingestion_time", "source_file"], ["state"])
+    v = v.withColumn("is_last", ~F.col("has_next"))
     to_low = F.col("next_state").isin(*_LOW_STATES).cast("double")
     pairs = v.where(F.col("next_state").isNotNull())
     population = pairs.groupBy("state").agg(F.avg(to_low).alias("p_state"))

@@ -1,10 +1,10 @@
 """Version history of products: SCD type 2, change events, spells and daily totals.
 
 A product's versions are its per-file rows (one per product and file),
-ordered by load time and then file URI. Window functions partition by
-product; after the per-file reduction a product holds at most one row per
-file, so even the hottest product's partition is bounded by the number of
-files it appears in, not by its raw rows.
+ordered by load time and then file URI. Previous and next versions come from
+:func:`with_neighbors`, which windows per (product, load day) and stitches
+the day edges, so a product present in every file is spread over as many
+tasks as it has load days instead of one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.neighbors import running_count, with_neighbors
 from shelfwise.functions.rules import stock_state
 from shelfwise.functions.timeutil import utc_date
 from shelfwise.functions.versions import VERSION_COLUMNS, latest_by_key
@@ -21,27 +22,21 @@ from shelfwise.policy import DEFAULT_POLICY, StockPolicy
 _ORDER = ("ingestion_time", "source_file")
 
 
-def _by_product():
-    return Window.partitionBy("product_id").orderBy(*_ORDER)
-
-
 def product_stock_history(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every stock version with its validity interval; the last one is current."""
-    v = clean_versions(raw, policy)
-    nxt = F.lead("ingestion_time").over(_by_product())
-    last = F.lead(F.lit(1)).over(_by_product()).isNull()
+    v = with_neighbors(clean_versions(raw, policy), "product_id", _ORDER, ["ingestion_time"])
     return v.select(
         "product_id", "source_file", "stock", "price",
         F.col("ingestion_time").alias("valid_from"),
-        nxt.alias("valid_to"),
-        last.alias("is_current"),
+        F.col("next_ingestion_time").alias("valid_to"),
+        (~F.col("has_next")).alias("is_current"),
     )
 
 
 def stock_change_events(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
     """One event per version whose stock differs from the product's previous version."""
-    v = clean_versions(raw, policy).withColumn("prev_stock", F.lag("stock").over(_by_product()))
-    return v.where(F.col("prev_stock").isNotNull() & (F.col("prev_stock") != F.col("stock"))).select(
+    v = with_neighbors(clean_versions(raw, policy), "product_id", _ORDER, ["stock"])
+    return v.where(F.col("has_prev") & (F.col("prev_stock") != F.col("stock"))).select(
         "product_id", "source_file",
         F.col("ingestion_time").alias("changed_at"),
         "prev_stock", "stock",
@@ -92,10 +87,9 @@ def attribute_changes(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> D
 
 def alert_level_transitions(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
     """Counts of moves between the five stock states over consecutive versions."""
-    v = clean_versions(raw, policy).withColumn("to_state", stock_state("stock", policy))
-    v = v.withColumn("from_state", F.lag("to_state").over(_by_product()))
-    pairs = v.where(F.col("from_state").isNotNull())
-    return pairs.groupBy("from_state", "to_state").agg(
+    v = clean_versions(raw, policy).withColumn("state", stock_state("stock", policy))
+    pairs = with_neighbors(v, "product_id", _ORDER, ["state"]).where("has_prev")
+    return pairs.groupBy(F.col("prev_state").alias("from_state"), F.col("state").alias("to_state")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.countDistinct("product_id").alias("products"),
     )
@@ -103,19 +97,13 @@ def alert_level_transitions(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY
 
 def stockout_spells(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
     """Maximal runs of versions with stock <= 0, with when they ended and how long they lasted."""
-    w = _by_product()
-    v = clean_versions(raw, policy).withColumns(
-        {
-            "_out": F.col("stock") <= 0,
-            "_next_time": F.lead("ingestion_time").over(w),
-            "_prev_out": F.lag(F.col("stock") <= 0).over(w),
-        }
-    )
-    v = v.withColumn("_start", (F.col("_out") & ~F.coalesce(F.col("_prev_out"), F.lit(False))).cast("int"))
-    v = v.withColumn("_spell", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spells = v.where(F.col("_out")).groupBy("product_id", "_spell").agg(
+    v = clean_versions(raw, policy).withColumn("out", F.col("stock") <= 0)
+    v = with_neighbors(v, "product_id", _ORDER, ["out", "ingestion_time"])
+    v = v.withColumn("start", F.col("out") & ~(F.col("has_prev") & F.coalesce(F.col("prev_out"), F.lit(False))))
+    v = running_count(v, "product_id", _ORDER, "start", "spell")
+    spells = v.where(F.col("out")).groupBy("product_id", "spell").agg(
         F.min(F.struct(*_ORDER)).alias("_first"),
-        F.max(F.struct(*_ORDER, "_next_time")).alias("_last"),
+        F.max(F.struct(*_ORDER, F.col("next_ingestion_time").alias("_next_time"))).alias("_last"),
         F.count(F.lit(1)).alias("versions"),
     )
     ended = F.col("_last._next_time")
