@@ -180,3 +180,33 @@ def run_replay(raw: DataFrame) -> DataFrame:
         "ingestion_time", "inserted", "updated",
         F.sum("inserted").over(total).cast("bigint").alias("inventory_size"),
     )
+
+
+def category_share_shift(daily: DataFrame) -> DataFrame:
+    """Per category: its share of products and stock on the first and last day of the feed.
+
+    Works on :func:`daily_category_stock`'s output; the two days are scalar
+    subqueries and the day totals a small aggregate, so nothing is collected.
+    """
+    first_day = daily.agg(F.min("day")).scalar()
+    last_day = daily.agg(F.max("day")).scalar()
+    ends = daily.where((F.col("day") == first_day) | (F.col("day") == last_day))
+    totals = ends.groupBy("day").agg(F.sum("products").alias("_dp"), F.sum("total_stock").alias("_ds"))
+    shares = ends.join(totals, "day").select(
+        "category", "day", "products",
+        (F.col("products") / F.col("_dp")).alias("product_share"),
+        F.when(F.col("_ds") != 0, F.col("total_stock") / F.col("_ds")).alias("stock_share"),
+        (F.col("day") == first_day).alias("_first"),
+    )
+    out = shares.groupBy("category").agg(
+        F.max(F.when(F.col("_first"), F.col("products"))).alias("products_first"),
+        F.max(F.when(F.col("day") == last_day, F.col("products"))).alias("products_last"),
+        F.max(F.when(F.col("_first"), F.col("product_share"))).alias("product_share_first"),
+        F.max(F.when(F.col("day") == last_day, F.col("product_share"))).alias("product_share_last"),
+        F.max(F.when(F.col("_first"), F.col("stock_share"))).alias("stock_share_first"),
+        F.max(F.when(F.col("day") == last_day, F.col("stock_share"))).alias("stock_share_last"),
+    )
+    return out.fillna({"products_first": 0, "products_last": 0, "product_share_first": 0.0,
+                       "product_share_last": 0.0}).withColumn(
+        "product_share_change", F.col("product_share_last") - F.col("product_share_first")
+    )

@@ -160,3 +160,48 @@ def stale_pending_rows(pending: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.when(F.col("ingestion_time") < F.col("snapshot_time"), F.lit("older"))
         .otherwise(F.lit("same_time")).alias("relation"),
     )
+
+
+def snapshot_drift(snapshot: DataFrame, raw: DataFrame, merged_files: DataFrame,
+                   policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Products whose stored snapshot disagrees with a rebuild from the merged raw files.
+
+    The rebuild takes each product's greatest version among raw rows of files
+    the ledger says were merged; the snapshot's current row is its greatest
+    stored version. ``issue`` is ``missing_in_snapshot``, ``missing_in_raw``,
+    ``stale`` (the snapshot is older than the merged raw rows),
+    ``ahead_of_ledger`` (newer than any merged raw row) or ``value_mismatch``
+    (same version, different stock or price).
+    """
+    from shelfwise.operators.merge import rebuild_inventory
+
+    merged = raw.join(merged_files.select("source_file").distinct(), "source_file", "left_semi")
+    rebuilt = rebuild_inventory(merged, policy).select(
+        "product_id", F.struct(*VERSION_COLUMNS).alias("rv"),
+        F.col("stock").alias("rebuilt_stock"), F.col("price").alias("rebuilt_price"),
+    )
+    stored = latest_by_key(snapshot, ["product_id"], list(VERSION_COLUMNS), ["stock", "price"]).select(
+        "product_id", F.struct(*VERSION_COLUMNS).alias("sv"),
+        F.col("stock").alias("snapshot_stock"), F.col("price").alias("snapshot_price"),
+    )
+    j = stored.join(rebuilt, "product_id", "full_outer")
+    # Rows stored before positions were recorded have none; such a row is
+    # compared by load time and file only.
+    sv = F.struct(
+        F.col("sv.ingestion_time"), F.col("sv.source_file"),
+        F.coalesce(F.col("sv.source_pos"), F.col("rv.source_pos")),
+    )
+    rv = F.struct(F.col("rv.ingestion_time"), F.col("rv.source_file"), F.col("rv.source_pos"))
+    issue = (
+        F.when(F.col("sv").isNull(), F.lit("missing_in_snapshot"))
+        .when(F.col("rv").isNull(), F.lit("missing_in_raw"))
+        .when(sv < rv, F.lit("stale"))
+        .when(sv > rv, F.lit("ahead_of_ledger"))
+        .when(~(F.col("snapshot_stock").eqNullSafe(F.col("rebuilt_stock")))
+              | ~(F.col("snapshot_price").eqNullSafe(F.col("rebuilt_price"))), F.lit("value_mismatch"))
+    )
+    return j.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        "product_id", "issue",
+        F.col("sv.ingestion_time").alias("snapshot_time"), F.col("rv.ingestion_time").alias("rebuilt_time"),
+        "snapshot_stock", "rebuilt_stock",
+    )

@@ -408,3 +408,15 @@ def run_outcome_summary(spark, data_dir):
 
 def last_successful_run(spark, data_dir):
     return audit.last_successful_run(audit.audit_cleanup(_t(spark, data_dir, "run_audit")))
+
+
+# own additions -----------------------------------------------------------------
+def snapshot_drift(spark, data_dir):
+    """Products whose stored snapshot disagrees with a rebuild from merged raw files."""
+    return quality.snapshot_drift(_inventory(spark, data_dir), _t(spark, data_dir, "raw_products"),
+                                  _t(spark, data_dir, "merged_files"))
+
+
+def category_share_shift(spark, data_dir):
+    """Category shares of products and stock on the feed's first and last day."""
+    return history.category_share_shift(history.daily_category_stock(_t(spark, data_dir, "raw_products")))
