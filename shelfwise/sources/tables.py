@@ -112,18 +112,28 @@ class LakeStore:
         )
 
     # catalog ---------------------------------------------------------------
+    def registered_location(self, layer: str, name: str) -> str | None:
+        """Storage folder the catalog name points at, or None when the name is not registered."""
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, name)}").collect()
+        return next((r.data_type for r in rows if r.col_name == "Location"), None)
+
+    @staticmethod
+    def _same_location(location: str | None, path: str) -> bool:
+        def bare(p: str) -> str:
+            return p.split(":", 1)[-1].lstrip("/").rstrip("/") if ":" in p else p.lstrip("/").rstrip("/")
+
+        return location is not None and bare(location) == bare(path)
+
     def register(self, layer: str, name: str, path: str) -> None:
         """Names ``path`` as ``layer.name``; re-creates the name when path or schema changed."""
         self.ensure_database(layer)
         full = self.table_name(layer, name)
         spark = self.spark
-        if spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
-            rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
-            location = next((r.data_type for r in rows if r.col_name == "Location"), None)
-            same_path = location is not None and location.rstrip("/").endswith(
-                path.split(":", 1)[-1].rstrip("/")
-            )
-            if same_path and spark.table(full).schema == spark.read.parquet(path).schema:
+        location = self.registered_location(layer, name)
+        if location is not None:
+            if self._same_location(location, path) and spark.table(full).schema == spark.read.parquet(path).schema:
                 spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
                 return
             spark.sql(f"DROP TABLE IF EXISTS {full}")
@@ -156,43 +166,69 @@ class LakeStore:
         return self.read(layer, name)
 
     # append ----------------------------------------------------------------
-    def check_append(self, df: DataFrame, path: str) -> None:
-        """Raises :class:`SchemaConflict` when ``df`` changes an existing column's type."""
-        if not path_exists(self.spark, path):
-            return
-        current = {f.name: f.dataType for f in self.spark.read.parquet(path).schema}
+    def _appended_path(self, layer: str, name: str) -> str:
+        return self.table_dir(layer, name) + "/data"
+
+    def _current_schema(self, layer: str, name: str) -> T.StructType | None:
+        """Schema of an appended table: from the catalog when registered here, else from its files."""
+        path = self._appended_path(layer, name)
+        if self._same_location(self.registered_location(layer, name), path):
+            return self.read(layer, name).schema
+        if path_exists(self.spark, path):
+            return self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        return None
+
+    @staticmethod
+    def _conflicts(current: T.StructType, df: DataFrame, path: str) -> None:
+        old = {f.name: f.dataType for f in current}
         for f in df.schema:
-            old = current.get(f.name)
-            if old is not None and old != f.dataType:
+            if f.name in old and old[f.name] != f.dataType:
                 raise SchemaConflict(
-                    f"column {f.name!r} is {old.simpleString()} in {path}, "
+                    f"column {f.name!r} is {old[f.name].simpleString()} in {path}, "
                     f"append has {f.dataType.simpleString()}"
                 )
 
-    def append(self, df: DataFrame, layer: str, name: str, register: bool = True) -> str:
-        """Appends ``df`` to the table folder, admitting new columns; returns the folder."""
-        path = self.table_dir(layer, name) + "/data"
-        self.check_append(df, path)
+    def check_append(self, df: DataFrame, layer: str, name: str) -> T.StructType | None:
+        """Raises :class:`SchemaConflict` when ``df`` changes an existing column's type."""
+        current = self._current_schema(layer, name)
+        if current is not None:
+            self._conflicts(current, df, self._appended_path(layer, name))
+        return current
+
+    def append(self, df: DataFrame, layer: str, name: str) -> str:
+        """Appends ``df`` to the table folder, admitting new columns; returns the folder.
+
+        The table's schema is the registered one plus any new columns of
+        ``df``; it is known without reading the folder's file footers, so an
+        append costs the same however large the table already is.
+        """
+        path = self._appended_path(layer, name)
+        current = self.check_append(df, layer, name)
         df.write.mode("append").parquet(path)
-        if register:
-            self.register_appended(layer, name)
+        merged = T.StructType(list(current.fields) if current is not None else [])
+        for f in df.schema:
+            if f.name not in merged.fieldNames():
+                merged = merged.add(f)
+        self._register_schema(layer, name, path, merged)
         return path
 
-    def register_appended(self, layer: str, name: str) -> None:
-        path = self.table_dir(layer, name) + "/data"
+    def _register_schema(self, layer: str, name: str, path: str, schema: T.StructType) -> None:
         self.ensure_database(layer)
         full = self.table_name(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        merged = self.spark.read.option("mergeSchema", "true").parquet(path).schema
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in merged)
-        self.spark.sql(
-            f"CREATE TABLE {full} ({cols}) USING parquet "
-            f"OPTIONS (mergeSchema 'true') LOCATION '{path}'"
-        )
+        location = self.registered_location(layer, name)
+        if location is not None:
+            if self._same_location(location, path) and self.read(layer, name).schema == schema:
+                self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+                return
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION '{path}'")
 
     def read_appended(self, layer: str, name: str) -> DataFrame | None:
-        """The appended table read with merged schemas, or None before the first append."""
-        path = self.table_dir(layer, name) + "/data"
+        """The appended table (by name when registered here), or None before the first append."""
+        path = self._appended_path(layer, name)
+        if self._same_location(self.registered_location(layer, name), path):
+            return self.read(layer, name)
         if not path_exists(self.spark, path):
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(path)
