@@ -336,7 +336,10 @@ def bronze_load(spark, data_dir, run_time=DEFAULT_RUN_TIME):
 
 def gold_publish(spark, data_dir, run_time=DEFAULT_RUN_TIME):
     store = LakeStore.fresh(spark, "gold")
-    return gold_job.gold_publish(_products(spark, data_dir), _inventory(spark, data_dir), store, run_time).counts
+    # The product table is written once and read back, so the raw table is
+    # aggregated once for all reports.
+    products = store.overwrite(_products(spark, data_dir), "silver", "products")
+    return gold_job.gold_publish(products, _inventory(spark, data_dir), store, run_time).counts
 
 
 def orchestrated_run(spark, data_dir, run_time=DEFAULT_RUN_TIME):
