@@ -21,18 +21,23 @@ _LOW_STATES = ("Critical", "High", "Medium")
 def stockout_forecast(raw: DataFrame, prior_weight: float = 5.0, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
     """Chance that each product's next version is low on stock.
 
-    A first-order Markov chain over the five stock states: the chance of
-    moving from the product's current state to a low state is estimated from
-    the product's own transitions, shrunk toward the catalogue-wide rate for
-    that state with ``prior_weight`` pseudo-observations (empirical Bayes),
-    so products with short histories fall back on the population.
+    A first-order Markov chain over the five stock states with two levels of
+    empirical-Bayes shrinkage: the catalogue-wide rate of moving from a state
+    to a low state is shrunk toward the overall rate, and each product's own
+    rate toward its state's rate, each with ``prior_weight``
+    pseudo-observations. Products with short histories, and states never
+    seen, fall back on the population.
     """
     v = clean_versions(raw, policy).withColumn("state", stock_state("stock", policy))
     v = with_neighbors(v, "product_id", ["ingestion_time", "source_file"], ["state"])
     v = v.withColumn("is_last", ~F.col("has_next"))
     to_low = F.col("next_state").isin(*_LOW_STATES).cast("double")
-    pairs = v.where(F.col("next_state").isNotNull())
-    population = pairs.groupBy("state").agg(F.avg(to_low).alias("p_state"))
+    pairs = v.where(F.col("has_next"))
+    overall = F.coalesce(pairs.agg(F.avg(to_low)).scalar(), F.lit(0.5))
+    alpha = F.lit(prior_weight)
+    population = pairs.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_state"), F.sum(to_low).alias("k_state")
+    )
     own = pairs.groupBy("product_id", "state").agg(
         F.count(F.lit(1)).alias("n_own"), F.sum(to_low).alias("k_own")
     )
@@ -42,10 +47,10 @@ def stockout_forecast(raw: DataFrame, prior_weight: float = 5.0, policy: StockPo
         current.join(population, "state", "left")
         .join(own, ["product_id", "state"], "left")
         .join(versions, "product_id")
-        .fillna({"n_own": 0, "k_own": 0.0})
+        .fillna({"n_own": 0, "k_own": 0.0, "n_state": 0, "k_state": 0.0})
     )
-    prior = F.coalesce(F.col("p_state"), F.when(F.col("state").isin(*_LOW_STATES), 1.0).otherwise(0.0))
-    p = (F.col("k_own") + F.lit(prior_weight) * prior) / (F.col("n_own") + F.lit(prior_weight))
+    p_state = (F.col("k_state") + alpha * overall) / (F.col("n_state") + alpha)
+    p = (F.col("k_own") + alpha * p_state) / (F.col("n_own") + alpha)
     return j.select(
         "product_id",
         F.col("state").alias("current_state"),
