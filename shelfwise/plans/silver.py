@@ -11,6 +11,7 @@ from shelfwise.functions.timeutil import timestamp_literal
 from shelfwise.operators.alerts import low_stock_alerts, overstock_alerts
 from shelfwise.operators.clean import product_dimension
 from shelfwise.operators.merge import pending_versions, unabsorbed, upsert_latest
+from shelfwise.operators.quality import snapshot_consistency_check
 from shelfwise.policy import DEFAULT_POLICY, DEFAULT_RUN_TIME, StockPolicy
 from shelfwise.schemas import INVENTORY_COLUMNS, MERGE_HISTORY_SCHEMA
 from shelfwise.sources.tables import LakeStore
@@ -37,7 +38,8 @@ def silver_refresh(
 ) -> SilverResult:
     """One silver run; returns the stored tables.
 
-    Order of writes: products, the new inventory snapshot (a new version, so
+    Order of writes: products, the quarantine of inconsistent snapshot
+    products, the new inventory snapshot (a new version, so
     the snapshot being read is never overwritten), the merge history row and
     both alert tables, and only then the ledger of merged files. A crash
     before the ledger append makes the next run replay the same pending rows,
@@ -45,6 +47,12 @@ def silver_refresh(
     """
     products = store.overwrite(product_dimension(raw, policy), "silver", "products")
 
+    # Products whose stored rows repeat or carry a wrong status are set aside
+    # for review; the upsert below keeps one greatest version per product,
+    # so they cannot reach the new snapshot twice.
+    issues = snapshot_consistency_check(snapshot, policy).withColumn("checked_at", timestamp_literal(run_time))
+    store.append(issues, "silver", "snapshot_issues")
+
     pending = pending_versions(raw, merged_files, policy)
     upserted = upsert_latest(snapshot, pending, policy)
     counts = Observation("merge_counts")
