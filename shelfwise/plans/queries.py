@@ -310,13 +310,19 @@ def normalize_types(spark, data_dir):
 
 
 def add_lineage(spark, data_dir, run_time=DEFAULT_RUN_TIME):
-    landing = _landing(spark, data_dir).dropDuplicates(["file_path"])
-    return raw_rows(landing, run_time).select("source_file", "source_pos", "product_id", "ingestion_time")
+    # Repeated listings of a path are copies: the narrow element rows are
+    # de-duplicated, so file bodies never move through a shuffle.
+    rows = raw_rows(_landing(spark, data_dir), run_time)
+    return rows.select("source_file", "source_pos", "product_id", "ingestion_time").dropDuplicates(
+        ["source_file", "source_pos"]
+    )
 
 
 def new_files_only(spark, data_dir):
-    new = bronze_job.new_landing_files(_landing(spark, data_dir), _t(spark, data_dir, "raw_products"))
-    return raw_rows(new, DEFAULT_RUN_TIME).select("source_file", "source_pos", "product_id")
+    loaded = _t(spark, data_dir, "raw_products").select("source_file")
+    fresh = merge.unabsorbed(_landing(spark, data_dir), loaded, column="file_path")
+    rows = raw_rows(fresh, DEFAULT_RUN_TIME).select("source_file", "source_pos", "product_id")
+    return rows.dropDuplicates(["source_file", "source_pos"])
 
 
 def id_precision_check(spark, data_dir):
