@@ -59,6 +59,22 @@ def read_landing(spark: SparkSession, paths: str | list[str], glob: str = "*.jso
     )
 
 
+def spread_files(landing: DataFrame) -> DataFrame:
+    """Spreads a listing over the cluster when it arrives in fewer partitions than cores.
+
+    A landing table stored as one Parquet row group would otherwise parse
+    every document in a single task. A listing that is already split at
+    least as finely as the cluster's parallelism is returned unchanged, so
+    large landings are never shuffled for this.
+    """
+    if landing.isStreaming:
+        return landing
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() >= cores:
+        return landing
+    return landing.repartition(cores)
+
+
 def parse_documents(landing: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed document), ``products`` (its array, if any) and ``reason``.
 
@@ -68,7 +84,7 @@ def parse_documents(landing: DataFrame) -> DataFrame:
     ``elements`` counts the array's elements, null ones included.
     """
     doc = F.expr("try_parse_json(body)")
-    parsed = landing.withColumn("doc", doc).withColumn(
+    parsed = spread_files(landing).withColumn("doc", doc).withColumn(
         "products", F.expr("try_variant_get(doc, '$.products', 'array<variant>')")
     )
     return parsed.withColumn("elements", F.size("products").cast("bigint")).withColumn(
