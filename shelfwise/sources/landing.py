@@ -100,7 +100,8 @@ def parse_documents(landing: DataFrame) -> DataFrame:
 def is_json_object(doc: Column | str = "doc") -> Column:
     """True when a parsed document's top level is a JSON object."""
     d = F.col(doc) if isinstance(doc, str) else doc
-    return d.isNotNull() & F.try_variant_get(d, "$", "map<string,variant>").isNotNull()
+    # A cast to an empty struct succeeds only for objects and copies no values.
+    return d.isNotNull() & F.try_variant_get(d, "$", "struct<>").isNotNull()
 
 
 def explode_elements(parsed: DataFrame, *keep: str) -> DataFrame:
