@@ -12,7 +12,7 @@ from shelfwise.policy import DEFAULT_RUN_TIME
 from shelfwise.sources.landing import list_landing, raw_rows, read_landing
 from shelfwise.sources.tables import LakeStore, ensure_checkpoint_dir
 
-RAW_LAYER, RAW_TABLE = "bronze", "raw_products"
+RAW_LAYER, RAW_TABLE, LEDGER_TABLE = "bronze", "raw_products", "loaded_files"
 
 
 @dataclass
@@ -57,6 +57,10 @@ def bronze_load(
     if n == 0:
         return BronzeResult(rows, 0, False)
     store.append(rows, RAW_LAYER, RAW_TABLE)
+    # One row per loaded file: the ledger later loads and merges consult,
+    # so they never scan the raw table's file column.
+    ledger = rows.groupBy("source_file", "ingestion_time").agg(F.count(F.lit(1)).alias("rows"))
+    store.append(ledger, RAW_LAYER, LEDGER_TABLE)
     return BronzeResult(rows, n, True)
 
 
@@ -83,7 +87,7 @@ def bronze_load_folder(
     The folder is listed without reading content, the listing is anti-joined
     with the raw table's files, and only the new files are read.
     """
-    existing = store.read_appended(RAW_LAYER, RAW_TABLE)
+    existing = store.read_appended(RAW_LAYER, LEDGER_TABLE)
     listing = list_landing(spark, landing_dir, glob)
     if existing is not None:
         listing = unabsorbed(listing, existing.select("source_file"), column="file_path")
