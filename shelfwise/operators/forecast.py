@@ -94,3 +94,29 @@ def stock_anomaly_scores(raw: DataFrame, threshold: float = 3.5, policy: StockPo
     )
     score = F.greatest(F.coalesce("product_score", F.lit(0.0)), F.coalesce("category_score", F.lit(0.0)))
     return out.withColumn("score", score).withColumn("is_anomaly", F.col("score") > threshold)
+
+
+def days_of_cover(raw: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per product: current stock, average daily depletion and how many days the stock lasts.
+
+    Depletion is the sum of stock decreases between consecutive versions over
+    the days the product's history spans (at least one); restocks do not
+    offset it. ``days_of_cover`` is null when the product never depleted and
+    0 when it has no stock left.
+    """
+    from shelfwise.operators.merge import rebuild_inventory
+
+    events = stock_change_events(raw, policy)
+    drained = events.groupBy("product_id").agg(
+        F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(0)).cast("bigint").alias("units_depleted")
+    )
+    span = clean_versions(raw, policy).groupBy("product_id").agg(
+        ((F.unix_micros(F.max("ingestion_time")) - F.unix_micros(F.min("ingestion_time"))) / F.lit(86_400_000_000.0))
+        .alias("observed_days")
+    )
+    current = rebuild_inventory(raw, policy).select("product_id", "stock")
+    j = current.join(span, "product_id").join(drained, "product_id", "left").fillna({"units_depleted": 0})
+    daily = F.col("units_depleted") / F.greatest(F.col("observed_days"), F.lit(1.0))
+    cover = F.when(F.col("stock") <= 0, F.lit(0.0)).when(daily > 0, F.col("stock") / daily)
+    return j.select("product_id", "stock", "observed_days", "units_depleted",
+                    daily.alias("daily_depletion"), cover.alias("days_of_cover"))

@@ -17,7 +17,6 @@ from shelfwise.functions.timeutil import timestamp_literal
 from shelfwise.functions.versions import VERSION_COLUMNS, latest_by_key
 from shelfwise.operators.clean import dedupe_per_file, drop_null_keys, fill_defaults
 from shelfwise.policy import DEFAULT_POLICY, StockPolicy
-from shelfwise.schemas import INVENTORY_COLUMNS
 
 # Tie-breaker between equal versions: a pending row (1) beats a stored one (0).
 _SOURCE_RANK = "_from_source"
@@ -173,7 +172,3 @@ def merge_rows(snapshot: DataFrame, source: DataFrame, policy: StockPolicy = DEF
         )
     )
     return ok.unionByName(failed)
-
-
-def inventory_columns(df: DataFrame) -> DataFrame:
-    return df.select(*INVENTORY_COLUMNS)

@@ -499,3 +499,8 @@ def snapshot_drift(spark, data_dir):
 def category_share_shift(spark, data_dir):
     """Category shares of products and stock on the feed's first and last day."""
     return history.category_share_shift(history.daily_category_stock(_t(spark, data_dir, "raw_products")))
+
+
+def days_of_cover(spark, data_dir):
+    """Days each product's current stock lasts at its average daily depletion."""
+    return forecast.days_of_cover(_t(spark, data_dir, "raw_products"))

@@ -232,7 +232,3 @@ class LakeStore:
         if not path_exists(self.spark, path):
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(path)
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

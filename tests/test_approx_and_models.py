@@ -112,3 +112,12 @@ def test_stockout_forecast_held_out(spark):
         F.avg((F.lit(rate) - F.col("y")) ** 2).alias("constant"),
     ).first()
     assert scores.model <= scores.constant + 0.005, scores
+
+
+def test_days_of_cover(spark):
+    # Product 1 loses 10 units a day; product 2 only gains; product 3 is empty.
+    raw = _series(spark, {1: [100, 90, 80], 2: [5, 50, 60], 3: [7, 0]})
+    got = {r.product_id: r for r in forecast.days_of_cover(raw).collect()}
+    assert got[1].daily_depletion == 10.0 and got[1].days_of_cover == 8.0
+    assert got[2].units_depleted == 0 and got[2].days_of_cover is None
+    assert got[3].days_of_cover == 0.0
