@@ -3,8 +3,9 @@
 A plain ``lag``/``lead`` window puts every row of a key into one task, so a
 key that holds a large share of the rows (a product present in every feed
 file) becomes one huge sort. Here the window runs per (key, bucket), where
-the bucket is a coarse, order-compatible slice of the order (the load day by
-default), and the rows at the edges of each bucket are stitched to the
+the bucket is a coarse, order-compatible slice of the order (by default the
+first order column itself, e.g. the load time, so a bucket holds one load
+run), and the rows at the edges of each bucket are stitched to the
 neighbouring buckets through a per-(key, bucket) summary whose window is as
 long as the number of buckets a key has. The result equals the plain window.
 """
@@ -16,12 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.timeutil import utc_date
-
-
-def day_bucket(ts: str = "ingestion_time") -> Column:
-    """Order-compatible bucket: the UTC day of a timestamp."""
-    return utc_date(ts)
 
 
 def with_neighbors(
@@ -34,11 +29,11 @@ def with_neighbors(
     """Adds ``prev_<c>`` / ``next_<c>`` for each of ``cols``, plus ``has_prev`` / ``has_next``.
 
     ``bucket`` must not decrease along ``order`` within a key (default: the
-    UTC day of the first order column, which must then be a timestamp).
+    first order column).
     The input columns are kept.
     """
     order = list(order)
-    b = bucket if bucket is not None else day_bucket(order[0])
+    b = bucket if bucket is not None else F.col(order[0])
     base = df.withColumn("_bucket", b)
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     inner = base.withColumns(
@@ -84,7 +79,7 @@ def running_count(
     the key's earlier buckets, so no key is sorted in a single task.
     """
     order = list(order)
-    b = bucket if bucket is not None else day_bucket(order[0])
+    b = bucket if bucket is not None else F.col(order[0])
     base = df.withColumn("_bucket", b).withColumn("_f", F.col(flag).cast("bigint"))
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inner = base.withColumn("_run", F.sum("_f").over(w_in))

@@ -2,9 +2,9 @@
 
 A product's versions are its per-file rows (one per product and file),
 ordered by load time and then file URI. Previous and next versions come from
-:func:`with_neighbors`, which windows per (product, load day) and stitches
-the day edges, so a product present in every file is spread over as many
-tasks as it has load days instead of one.
+:func:`with_neighbors`, which windows per (product, load run) and stitches
+the run edges, so a product present in every file is spread over as many
+tasks as it has load runs instead of one.
 """
 
 from __future__ import annotations
