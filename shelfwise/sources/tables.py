@@ -10,6 +10,7 @@ conflicts with the table's is rejected before anything is written.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -121,8 +122,10 @@ class LakeStore:
 
     @staticmethod
     def _same_location(location: str | None, path: str) -> bool:
+        """Whether two spellings of a folder (with or without ``file:`` and slashes) are the same."""
+
         def bare(p: str) -> str:
-            return p.split(":", 1)[-1].lstrip("/").rstrip("/") if ":" in p else p.lstrip("/").rstrip("/")
+            return re.sub(r"^[A-Za-z][\w+.-]*:", "", p).strip("/")
 
         return location is not None and bare(location) == bare(path)
 
