@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfwise.operators.alerts import alert_trigger
 from shelfwise.operators.audit import audit_row
-from shelfwise.operators.landing_checks import landing_check
+from shelfwise.operators.landing_reports import landing_check
 from shelfwise.plans.bronze import bronze_load
 from shelfwise.plans.gold import gold_publish
 from shelfwise.plans.silver import silver_refresh

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.rules import stock_status as status_rule
-from shelfwise.operators import alerts, audit, clean, forecast, history, landing_checks, merge, quality, reports, sketches
+from shelfwise.operators import alerts, audit, clean, forecast, history, landing_reports, merge, quality, reports, sketches
 from shelfwise.plans import bronze as bronze_job
 from shelfwise.plans import gold as gold_job
 from shelfwise.plans import orchestration
@@ -327,34 +327,34 @@ def _landing(spark, data_dir):
 
 def landing_volume_by_day(spark, data_dir):
     """Files, bytes, product rows and unusable files landed per UTC day."""
-    return landing_checks.landing_volume_by_day(_landing(spark, data_dir))
+    return landing_reports.landing_volume_by_day(_landing(spark, data_dir))
 
 
 def landing_check(spark, data_dir):
     """The pre-load check: files, unusable files by reason, product rows and a status."""
-    return landing_checks.landing_check(_landing(spark, data_dir))
+    return landing_reports.landing_check(_landing(spark, data_dir))
 
 
 def corrupt_file_quarantine(spark, data_dir):
     """Landed files that yield no product row, with the reason, written to a quarantine table."""
     store = LakeStore.fresh(spark, "quarantine")
-    store.append(landing_checks.corrupt_file_quarantine(_landing(spark, data_dir)), "bronze", "quarantine")
+    store.append(landing_reports.corrupt_file_quarantine(_landing(spark, data_dir)), "bronze", "quarantine")
     return store.read_appended("bronze", "quarantine")
 
 
 def schema_drift_report(spark, data_dir):
     """Which element fields each landed file carries and when each field first appeared."""
-    return landing_checks.schema_drift_report(_landing(spark, data_dir))
+    return landing_reports.schema_drift_report(_landing(spark, data_dir))
 
 
 def flatten_envelope(spark, data_dir):
     """One row per products element with the raw text of id, names and stock."""
-    return landing_checks.flatten_envelope(_landing(spark, data_dir))
+    return landing_reports.flatten_envelope(_landing(spark, data_dir))
 
 
 def normalize_types(spark, data_dir):
     """Elements with id renamed and numeric fields cast strictly to their declared types."""
-    return landing_checks.normalized_elements(_landing(spark, data_dir)).select(
+    return landing_reports.normalized_elements(_landing(spark, data_dir)).select(
         "source_file", "source_pos", "product_id", "price", "stock", "discountPercentage", "rating",
         "weight", "minimumOrderQuantity",
     )
@@ -380,12 +380,12 @@ def new_files_only(spark, data_dir):
 
 def id_precision_check(spark, data_dir):
     """Elements whose id exceeds 2^53, with the digits as written and the loaded key."""
-    return landing_checks.id_precision_check(_landing(spark, data_dir))
+    return landing_reports.id_precision_check(_landing(spark, data_dir))
 
 
 def rewritten_landing_files(spark, data_dir):
     """Landed paths already loaded, and whether they changed after the load."""
-    return landing_checks.rewritten_landing_files(_landing(spark, data_dir), _t(spark, data_dir, "raw_products"))
+    return landing_reports.rewritten_landing_files(_landing(spark, data_dir), _t(spark, data_dir, "raw_products"))
 
 
 # layer jobs ------------------------------------------------------------------------

@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from shelfwise.operators import landing_checks
+from shelfwise.operators import landing_reports
 from shelfwise.plans.bronze import bronze_load, bronze_load_folder
 from shelfwise.sources.landing import read_landing
 from shelfwise.sources.tables import LakeStore
@@ -48,17 +48,17 @@ def _by_name(rows, key="file_path"):
 
 def test_classification(spark, landing_dir):
     listing = read_landing(spark, landing_dir)
-    s = _by_name(landing_checks.file_summaries(listing).collect())
+    s = _by_name(landing_reports.file_summaries(listing).collect())
     assert s["ok.json"].reason is None and s["ok.json"].elements == 4
     assert s["empty.json"].reason == "empty"
     assert s["array.json"].reason == "no_products"
     assert s["message.json"].reason == "no_products"
     assert s["truncated.json"].reason == "corrupt"
     assert s["with%20space.json"].elements == 1
-    check = landing_checks.landing_check(listing).collect()[0]
+    check = landing_reports.landing_check(listing).collect()[0]
     assert (check.files, check.corrupt_files, check.no_products_files, check.empty_files) == (7, 1, 2, 1)
     assert check.product_rows == 6 and check.status == "OK"
-    scan = _by_name(landing_checks.json_scan(listing).collect(), "source_file")
+    scan = _by_name(landing_reports.json_scan(listing).collect(), "source_file")
     assert scan["array.json"].parsed is False and scan["array.json"].product_count is None
     assert scan["message.json"].parsed is True and scan["message.json"].product_count is None
     assert scan["truncated.json"].parsed is False
@@ -66,7 +66,7 @@ def test_classification(spark, landing_dir):
 
 def test_typed_rows(spark, landing_dir):
     listing = read_landing(spark, landing_dir)
-    rows = landing_checks.normalized_elements(listing).collect()
+    rows = landing_reports.normalized_elements(listing).collect()
     by = {(r.source_file.rsplit("/", 1)[-1], r.source_pos): r for r in rows}
     first = by[("ok.json", 0)]
     assert (first.product_id, first.stock, first.weight, first.price) == (1, 3, 2, 24.5)
@@ -78,7 +78,7 @@ def test_typed_rows(spark, landing_dir):
     assert fourth.product_id == BIG_ID and fourth.stock is None and fourth.weight == -3 and fourth.price is None
     pretty = by[("pretty.json", 0)]
     assert pretty.title == "Café" and pretty.stock is None and pretty.warehouse.code == "W1"
-    ids = landing_checks.id_precision_check(listing).collect()
+    ids = landing_reports.id_precision_check(listing).collect()
     assert [(r.id_text, r.product_id) for r in ids] == [(str(BIG_ID), BIG_ID)]
 
 
