@@ -72,7 +72,7 @@ def _norm(v):
     if isinstance(v, date):
         return v
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
