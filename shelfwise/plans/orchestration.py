@@ -130,3 +130,72 @@ def orchestrated_run(
         "status string, rows_read bigint, rows_written bigint, low_stock_count bigint, "
         "alert_raised boolean, error_message string",
     )
+
+
+def _or_empty(df: DataFrame | None, spark, schema: str) -> DataFrame:
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
+SNAPSHOT_DDL = (
+    "product_id bigint, stock bigint, price double, ingestion_time timestamp, "
+    "source_file string, source_pos bigint, stock_status string"
+)
+LEDGER_DDL = "source_file string, merged_at timestamp, run_id string"
+
+
+def scheduled_run(
+    spark,
+    landing_dir: str,
+    store: LakeStore,
+    run_time=None,
+    pipeline_name: str = "stock_feed_daily",
+    policy: StockPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """One scheduled run over a landing folder, with every table owned by ``store``.
+
+    New landed files are loaded (already loaded ones are never read), then
+    silver runs incrementally from the store's file ledgers and product
+    state, gold publishes, the alert gate fires and an audit row is
+    appended. A run whose landing holds no new usable row fails with
+    NO_DATA_FOUND before anything is written.
+    """
+    from shelfwise.plans.bronze import LEDGER_TABLE, RAW_LAYER, RAW_TABLE, bronze_load_folder
+
+    run_id = str(uuid.uuid4())
+    start = _now()
+    when = run_time or start.isoformat(sep=" ")
+    outcome = RunOutcome("Succeeded", 0, 0, 0, False, None)
+    try:
+        bronze = bronze_load_folder(spark, landing_dir, store, when)
+        if bronze.rows_written == 0:
+            raise NoDataFound(NO_DATA_FOUND)
+        outcome.rows_read = outcome.rows_written = bronze.rows_written
+        snapshot = store.read("silver", "inventory") if store.current_version("silver", "inventory") else None
+        silver = silver_refresh(
+            store.read(RAW_LAYER, RAW_TABLE),
+            _or_empty(snapshot, spark, SNAPSHOT_DDL),
+            _or_empty(store.read_appended("silver", "merged_files"), spark, LEDGER_DDL),
+            store, when, run_id, policy,
+            raw_files=store.read_appended(RAW_LAYER, LEDGER_TABLE),
+        )
+        gold = gold_publish(silver.products, silver.inventory, store, when, policy)
+        outcome.low_stock_count = gold.low_stock_count
+        outcome.alert_raised = gold.low_stock_count > 0
+        if outcome.alert_raised:
+            store.append(alert_trigger(gold.counts, when, policy), "gold", "alert_outbox")
+    except Exception as exc:  # recorded in the audit row and the returned outcome
+        outcome = RunOutcome("Failed", outcome.rows_read, 0, 0, False, str(exc) or type(exc).__name__)
+    write_audit(
+        store,
+        audit_row(
+            spark, run_id=run_id, pipeline_name=pipeline_name, status=outcome.status,
+            rows_read=outcome.rows_read, rows_written=outcome.rows_written, start_time=start,
+            end_time=_now(), error_message=outcome.error_message,
+        ),
+    )
+    return spark.createDataFrame(
+        [(outcome.status, outcome.rows_read, outcome.rows_written, outcome.low_stock_count,
+          outcome.alert_raised, outcome.error_message)],
+        "status string, rows_read bigint, rows_written bigint, low_stock_count bigint, "
+        "alert_raised boolean, error_message string",
+    )
