@@ -150,6 +150,7 @@ def scheduled_run(
     run_time=None,
     pipeline_name: str = "stock_feed_daily",
     policy: StockPolicy = DEFAULT_POLICY,
+    glob: str = "*.json",
 ) -> DataFrame:
     """One scheduled run over a landing folder, with every table owned by ``store``.
 
@@ -166,7 +167,7 @@ def scheduled_run(
     when = run_time or start.isoformat(sep=" ")
     outcome = RunOutcome("Succeeded", 0, 0, 0, False, None)
     try:
-        bronze = bronze_load_folder(spark, landing_dir, store, when)
+        bronze = bronze_load_folder(spark, landing_dir, store, when, glob)
         if bronze.rows_written == 0:
             raise NoDataFound(NO_DATA_FOUND)
         outcome.rows_read = outcome.rows_written = bronze.rows_written
