@@ -23,8 +23,9 @@ HASH_BITS = 52
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]
+_EXACT = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -49,6 +50,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes of each range; with `fold`, A-Z count as a-z."""
+    n = len(data)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum((_FOLDED if fold else _EXACT)[data] * _powers(_BASE, n)[:n], out=total[1:])
+    return mix((total[end] - total[start]) * _powers(pow(_BASE, -1, 2**64), n)[start])
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of a batch with the UTF-8 bytes of `column` and the n+1 offsets of its texts; a null is an empty text."""
     texts = batch.column(column)
@@ -81,32 +90,38 @@ class Words:
         self.first = np.searchsorted(self.start, at)
         self.doc = np.repeat(np.arange(len(at) - 1), np.diff(self.first))
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, fold: bool = True) -> np.ndarray:
         """A 64-bit hash of each word."""
-        n = len(self.data)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[self.data] * _powers(_BASE, n)[:n], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * _powers(pow(_BASE, -1, 2**64), n)[self.start])
-
-    def shingles(self, groups: np.ndarray | None = None, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and group of each run of `width` words; a group with fewer words has its whole sequence as one.
-
-        groups: the ascending group of each word, its text unless given.
-        """
-        of = self.doc if groups is None else groups
-        words = self.hashes()
+        return range_hashes(self.data, self.start, self.end, fold)
+
+    def windows(self, groups: np.ndarray, width: int = SHINGLE, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first word of each run of `width` words of one group; a group with fewer words has its whole sequence as one."""
+        words = self.hashes(fold)
         if not len(words):
-            return words, of
+            return words, np.zeros(0, np.int64)
         total, whole = words * MULTIPLIERS[0], np.ones(len(words), bool)
         for k in range(1, width):
             same = np.zeros(len(words), bool)
-            same[:-k] = of[k:] == of[:-k]
+            same[:-k] = groups[k:] == groups[:-k]
             total[:-k] += np.where(same[:-k], words[k:] * MULTIPLIERS[k], np.uint64(0))
             whole &= same
         opening = np.ones(len(words), bool)
-        opening[1:] = of[1:] != of[:-1]
-        keep = whole | opening
-        return mix(total[keep]) >> np.uint64(64 - HASH_BITS), of[keep]
+        opening[1:] = groups[1:] != groups[:-1]
+        keep = np.flatnonzero(whole | opening)
+        return mix(total[keep]) >> np.uint64(64 - HASH_BITS), keep
+
+    def shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and text of each five-word shingle; a text with fewer words has its whole sequence as one."""
+        hashes, word = self.windows(self.doc)
+        return hashes, self.doc[word]
+
+
+def lines(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of each line of a slice, the line feeds left out; an empty text has one empty line."""
+    feeds = np.flatnonzero(data == 10)
+    start, end = np.sort(np.r_[at[:-1], feeds + 1]), np.sort(np.r_[at[1:], feeds])
+    breaks = np.bincount(np.searchsorted(at, feeds, "right") - 1, minlength=len(at) - 1)
+    return start, end, np.repeat(np.arange(len(at) - 1), breaks + 1)
 
 
 def distinct(hashes: np.ndarray, groups: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
