@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.quality import quality
+from shelfwise.llm.token_files import new_folder, read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +16,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: doc_id, n_shingles, component_id, kept."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, rule-based failure and learned verdict for every document."""
+    return quality(_table(spark, data_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as token files, reads them back, and returns each document's place, length and checksum."""
+    folder = new_folder(spark, "token-files")
+    write_token_files(_table(spark, data_dir, "documents"), folder)
+    return read_token_files(spark, folder).drop("ids")

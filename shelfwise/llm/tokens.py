@@ -1,8 +1,9 @@
 """Token ids of whole texts from the `tokenizers` library, with each distinct word encoded once.
 
 The byte-level pre-tokenizer never joins a visible character with the white
-space after it, so a text can be cut there, and the ids of the text are those
-of its parts in order.
+space after it, nor a letter or digit with a punctuation mark, so a text can
+be cut there, and the ids of the text are those of its parts in order. New
+parts are encoded many at a time, set apart by a special token.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from shelfwise.llm.text import range_hashes
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Distinct parts that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
+TOGETHER = 500
 
-_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_WHITE, _MARK, _PLAIN = (np.isin(np.arange(256), list(x)) for x in (b"\t\n\v\f\r ", b'.,;:!?)"', [*range(48, 58), *range(65, 91), *range(97, 123)]))
 
 
 def tokenizer_path(path: str | None) -> str:
@@ -41,6 +43,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[int, bytes] = {}
+        self.apart, added = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.between = added.content
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -50,7 +54,7 @@ class Encoder:
 
     @staticmethod
     def parts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Where parts begin: at each text, and at white space after a visible character."""
+        """Where parts begin: at each text, at white space after a visible character, and at a mark after a letter or digit."""
         white = _WHITE[data]
         cut = np.zeros(len(data), bool)
         cut[1:] = white[1:] & ~white[:-1]
@@ -58,9 +62,25 @@ class Encoder:
         cut[1:] &= ~((data[:-1] == 0x85) | (data[:-1] == 0xA0))
         if len(data) > 3:
             cut[3:] &= ~((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3))
+        cut[1:] |= _MARK[data[1:]] & _PLAIN[data[:-1]]
         cut[at[:-1][np.diff(at) > 0]] = True
         return np.flatnonzero(cut)
 
+    def learn(self, keys: list[int], parts: list[str]) -> None:
+        """Encodes parts that were not seen before."""
+        plain = [i for i, x in enumerate(parts) if self.between not in x]
+        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        joined = self.tokenizer.encode_batch_fast([self.between.join(parts[i] for i in group) for group in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, joined, strict=True):
+            ids = np.array(encoded.ids, np.uint32)
+            ends = [*(np.flatnonzero(ids == self.apart) * 4).tolist(), 4 * len(ids)]
+            flat, begin = ids.tobytes(), 0
+            for i, end in zip(group, ends, strict=True):
+                self.known[keys[i]] = flat[begin:end]
+                begin = end + 4
+        for i in set(range(len(parts))).difference(plain):
+            self.known[keys[i]] = np.array(self.tokenizer.encode(parts[i], add_special_tokens=False).ids, np.uint32).tobytes()
+
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a slice, and the n+1 offsets by text."""
         start = self.parts(data, at)
@@ -73,10 +93,8 @@ class Encoder:
             self.known.clear()
         new = [i for i, k in enumerate(keys) if k not in self.known]
         if new:
-            whole = data.tobytes()
-            begin, stop = start[sample].tolist(), end[sample].tolist()
-            for i, e in zip(new, self.tokenizer.encode_batch([whole[begin[i] : stop[i]].decode() for i in new], add_special_tokens=False), strict=True):
-                self.known[keys[i]] = np.array(e.ids, np.uint32).tobytes()
+            whole, begin, stop = data.tobytes(), start[sample].tolist(), end[sample].tolist()
+            self.learn([keys[i] for i in new], [whole[begin[i] : stop[i]].decode() for i in new])
         found = [self.known[k] for k in keys]
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = gather(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(size) - size)[part], size[part])
