@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.llm.decontamination import leaked_items
 from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.packing import packed
 from shelfwise.llm.quality import quality
+from shelfwise.llm.secrets import secrets
+from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.token_files import new_folder, read_token_files, write_token_files
 
 
@@ -28,3 +33,24 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     write_token_files(_table(spark, data_dir, "documents"), folder)
     return read_token_files(spark, folder).drop("ids")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test item that a document contains: doc_id, item_id, place, score and overlaps."""
+    return leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and unigram tokens of every document."""
+    return token_counts(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of all documents in training sequences of 2,048 tokens."""
+    return packed(_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by known form, a digest of their spans, and all spans."""
+    found = secrets(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("known", 256).alias("base_sha256"), "spans", "n_random")

@@ -106,9 +106,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32, ids) of each document; start counts the ids of all documents before it."""
     blocks = spark.read.schema(BLOCKS).parquet(folder)
     totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("total"))
-    # One row for each file part, so a single ordered window is enough.
+    # One row for each file part: few enough for a single ordered window and a broadcast.
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return blocks.join(before, "part").mapInArrow(_decoded, DOCUMENTS)
+    return blocks.join(F.broadcast(before), "part").mapInArrow(_decoded, DOCUMENTS)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
