@@ -9,9 +9,12 @@ from shelfwise.llm.decontamination import leaked_items
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import packed
 from shelfwise.llm.quality import quality
+from shelfwise.llm.repeated_lines import without_repeated_lines
+from shelfwise.llm.repeated_passages import without_repeated_passages
 from shelfwise.llm.secrets import secrets
+from shelfwise.llm.storage import new_folder
 from shelfwise.llm.token_counts import token_counts
-from shelfwise.llm.token_files import new_folder, read_token_files, write_token_files
+from shelfwise.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +57,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by known form, a digest of their spans, and all spans."""
     found = secrets(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("known", 256).alias("base_sha256"), "spans", "n_random")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it lies in passages of 100 bytes seen before, and a digest of the rest."""
+    return without_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    return without_repeated_lines(_table(spark, data_dir, "documents"))

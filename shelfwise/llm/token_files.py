@@ -8,7 +8,6 @@ it holds, how many ids each has, and where it starts among the ids of its part.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.entropy_coding import Block, Table, decode, encode
-from shelfwise.llm.storage import shared_folder
 from shelfwise.llm.text import slices
 from shelfwise.llm.tokens import Encoder, tokenizer_path
 
@@ -110,7 +108,3 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     return blocks.join(F.broadcast(before), "part").mapInArrow(_decoded, DOCUMENTS)
 
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
