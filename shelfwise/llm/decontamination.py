@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.llm.columns import free_name
 from shelfwise.llm.text import SHINGLE, Words, slices
 
 #: Items of an index; more items have more indexes, each held against all documents.
@@ -156,7 +157,5 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no test item, with their own columns."""
-    name = "leaks"
-    while name in documents.columns:
-        name += "_"
+    name = free_name(documents, "leaks")
     return with_leaks(documents, benchmark, name).where(F.size(name) == 0).drop(name)

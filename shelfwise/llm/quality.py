@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.llm.columns import free_name
 from shelfwise.llm.storage import saved
 from shelfwise.llm.text import HASH_BITS, SHINGLE, Words, distinct, lines, range_hashes, slices
 
@@ -177,9 +178,7 @@ def quality(documents: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The rows of the documents that are kept, with their own columns."""
-    extra = "counts"
-    while extra in documents.columns:
-        extra += "_"
+    extra = free_name(documents, "counts")
     counted = with_counts(documents, extra)
     weights = learned_weights(with_counts(documents.select("text"), extra), extra)
     return counted.where(~base_failed(extra) & (good_chance(extra, weights) >= 0.5)).drop(extra)
