@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import leaked_items
+from shelfwise.llm.language_model import scored_texts
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import packed
 from shelfwise.llm.quality import quality
@@ -67,3 +68,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one."""
     return without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under word counts and under the recurrent model."""
+    return scored_texts(_table(spark, data_dir, "documents"))
