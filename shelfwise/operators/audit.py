@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,8 @@ def last_successful_run(clean: DataFrame) -> DataFrame:
 
 def audit_row(spark, *, run_id: str, pipeline_name: str, status: str, rows_read: int | None,
               rows_written: int | None, start_time, end_time, error_message: str | None) -> DataFrame:
-    """A one-row audit DataFrame with the declared audit schema."""
+    """A one-row audit DataFrame with the declared audit schema; times without a zone are UTC."""
+    start_time, end_time = (t if t is None or t.tzinfo else t.replace(tzinfo=timezone.utc) for t in (start_time, end_time))
     return spark.createDataFrame(
         [(run_id, pipeline_name, status, rows_read, rows_written, start_time, end_time, error_message)],
         AUDIT_SCHEMA,

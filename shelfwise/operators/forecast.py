@@ -77,7 +77,9 @@ def stock_anomaly_scores(raw: DataFrame, threshold: float = 3.5, policy: StockPo
     def robust(df: DataFrame, key: str, prefix: str) -> DataFrame:
         med = df.groupBy(key).agg(F.percentile_approx("delta", 0.5, 1000).alias(f"{prefix}_median"))
         dev = df.join(med, key).withColumn("_ad", F.abs(F.col("delta") - F.col(f"{prefix}_median")))
-        mad = dev.groupBy(key).agg(F.percentile_approx("_ad", 0.5, 1000).alias(f"{prefix}_mad"))
+        mad = dev.groupBy(key).agg(
+            F.percentile_approx("_ad", 0.5, 1000).alias(f"{prefix}_mad"), F.avg("_ad").alias(f"{prefix}_aad")
+        )
         return med.join(mad, key)
 
     p = robust(e, "product_id", "product")
@@ -85,8 +87,10 @@ def stock_anomaly_scores(raw: DataFrame, threshold: float = 3.5, policy: StockPo
     j = e.join(p, "product_id", "left").join(c, "category", "left")
 
     def z(prefix: str):
+        # A steady series has a median deviation of 0; its mean deviation, of one unit at least, stands in.
         mad = F.col(f"{prefix}_mad")
-        return F.when(mad > 0, F.lit(0.6745) * F.abs(F.col("delta") - F.col(f"{prefix}_median")) / mad)
+        scale = F.when(mad > 0, mad / 0.6745).otherwise(F.greatest(1.2533 * F.col(f"{prefix}_aad"), F.lit(1.0)))
+        return F.abs(F.col("delta") - F.col(f"{prefix}_median")) / scale
 
     out = j.select(
         "product_id", "source_file", "changed_at", "category", "prev_stock", "stock", "delta",

@@ -50,10 +50,9 @@ def pending_rows(raw: DataFrame, merged_files: DataFrame, policy: StockPolicy =
 def pending_versions(raw: DataFrame, merged_files: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
     """Unmerged keyed raw rows with defaults, not reduced per file.
 
-    For the upsert this is equivalent to :func:`pending_rows`: the version
-    order ends with the array position, so the per-product maximum already
-    picks each file's last occurrence. Skipping the per-file reduction saves
-    a shuffle of the pending rows.
+    The upsert takes each product's greatest version from them, also where a
+    file was loaded twice and the second load was partial;
+    :func:`pending_rows` would first pick the file's last position.
     """
     rows = unabsorbed(drop_null_keys(raw), merged_files)
     return fill_defaults(rows.select("product_id", "source_file", "source_pos", "stock", "price", "ingestion_time"), policy)

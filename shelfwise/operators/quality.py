@@ -54,10 +54,12 @@ def duplicate_row_report(raw: DataFrame) -> DataFrame:
     """Per (file, load), rows appended more than once and the extra copies they make.
 
     Rows are grouped by their version key plus a 64-bit hash of every column
-    (nulls, lists and structs included), so copies are found without moving
-    whole rows through the shuffle.
+    (lists and structs as JSON), so copies are found without moving whole
+    rows through the shuffle. The hash skips nulls, so it also takes which
+    columns are null.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
+    values = [F.to_json(F.struct(c)) if kind.startswith(("array", "struct", "map")) else F.col(c) for c, kind in raw.dtypes]
+    row_hash = F.xxhash64(*values, *[F.col(c).isNull() for c in raw.columns])
     groups = raw.groupBy("source_file", "ingestion_time", "source_pos", row_hash.alias("_h")).agg(
         F.count(F.lit(1)).alias("_n")
     )

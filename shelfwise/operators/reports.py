@@ -34,15 +34,13 @@ def inventory_summary(inventory: DataFrame) -> DataFrame:
 def category_stock_summary(joined: DataFrame) -> DataFrame:
     """Per category: joined rows, total stock and unweighted mean price.
 
-    Returned ascending by total stock then category; the order holds for
-    the returned DataFrame, not for a stored copy.
+    In no particular order.
     """
-    out = joined.groupBy("category").agg(
+    return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_products"),
         F.sum("stock").cast("bigint").alias("total_stock"),
         F.avg("price").alias("avg_price"),
     )
-    return out.orderBy("total_stock", "category")
 
 
 def category_analysis(summary_or_joined: DataFrame) -> DataFrame:
@@ -66,14 +64,14 @@ def low_stock_preview(low_alerts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def low_stock_detail(low_alerts: DataFrame, products: DataFrame) -> DataFrame:
-    """The restock report, lowest stock first, then product id."""
+    """The restock report, in no particular order."""
     p = products.select("product_id", "product_name", "category", "brand")
     a = low_alerts.select("product_id", "stock", "price", "stock_status", "alert_level", "reorder_qty")
     joined = a.join(p, "product_id", "inner").fillna({"brand": "Unknown", "category": "Unknown"})
     return joined.select(
         "product_id", "product_name", "category", "brand", "stock", "price",
         "stock_status", "alert_level", "reorder_qty",
-    ).orderBy("stock", "product_id")
+    )
 
 
 def category_alert_matrix(low_alerts: DataFrame, over_alerts: DataFrame, products: DataFrame) -> DataFrame:

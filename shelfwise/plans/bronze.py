@@ -23,19 +23,21 @@ class BronzeResult:
 
 
 def new_landing_files(landing: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Landed files whose path the raw table does not hold yet, each path once.
+    """Landed files whose path the raw table does not hold yet.
 
     Paths are compared as exact strings: a loaded path rewritten with new
-    content is not new. Repeated listings of a path are copies and count once.
+    content is not new.
     """
-    ledger = loaded.select("source_file").distinct()
-    fresh = unabsorbed(landing, ledger, column="file_path")
-    return fresh.dropDuplicates(["file_path"])
+    return unabsorbed(landing, loaded, column="file_path")
 
 
 def load_new_rows(landing: DataFrame, loaded: DataFrame, run_time=DEFAULT_RUN_TIME) -> DataFrame:
-    """Raw rows of the new landed files (lazy)."""
-    return raw_rows(new_landing_files(landing, loaded), run_time)
+    """Raw rows of the new landed files (lazy).
+
+    A path that is listed twice is a copy. The element rows are
+    de-duplicated, so no file body goes through a shuffle for it.
+    """
+    return raw_rows(new_landing_files(landing, loaded), run_time).dropDuplicates(["source_file", "source_pos"])
 
 
 def bronze_load(
@@ -64,6 +66,24 @@ def bronze_load(
     return BronzeResult(rows, n, True)
 
 
+def loaded_ledger(store: LakeStore) -> DataFrame | None:
+    """The store's ledger of loaded files, or None before the first load.
+
+    A load that ended between the rows and the ledger has its files in the
+    raw table alone. They are entered first, so that the next load does not
+    append them again. Only loads at or after the newest entry are read.
+    """
+    raw, ledger = (store.read_appended(RAW_LAYER, t) for t in (RAW_TABLE, LEDGER_TABLE))
+    if raw is None:
+        return ledger
+    if ledger is not None:
+        raw = unabsorbed(raw.where(F.col("ingestion_time") >= F.lit(ledger.agg(F.max("ingestion_time")).first()[0])), ledger)
+    missing = raw.groupBy("source_file", "ingestion_time").agg(F.count(F.lit(1)).alias("rows"))
+    if not missing.isEmpty():
+        store.append(missing, RAW_LAYER, LEDGER_TABLE)
+    return store.read_appended(RAW_LAYER, LEDGER_TABLE)
+
+
 _GLOB_CHARS = "\\[]{}*?"
 
 
@@ -87,7 +107,7 @@ def bronze_load_folder(
     The folder is listed without reading content, the listing is anti-joined
     with the raw table's files, and only the new files are read.
     """
-    existing = store.read_appended(RAW_LAYER, LEDGER_TABLE)
+    existing = loaded_ledger(store)
     listing = list_landing(spark, landing_dir, glob)
     if existing is not None:
         listing = unabsorbed(listing, existing.select("source_file"), column="file_path")

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.tables import ensure_checkpoint_dir
+
 
 def page_requests(spark: SparkSession, base_url: str, total: int, limit: int) -> DataFrame:
     """One request per page of a ``limit``/``skip`` paged endpoint, built on the executors."""
@@ -58,14 +60,20 @@ def fetch_pages(requests: DataFrame, timeout: float = 30.0, retries: int = 2) ->
     return requests.mapInPandas(run, "url string, body string, error string, fetched_at timestamp")
 
 
-def land_pages(pages: DataFrame, landing_dir: str) -> None:
+def land_pages(pages: DataFrame, landing_dir: str) -> DataFrame:
     """Writes each fetched page as its own uniquely named file under ``dt=<fetch date>``.
 
     ``maxRecordsPerFile`` 1 gives one document per file (a multi-line JSON
     reader only reads the first document of a file); Spark's part-file names
     carry the job's UUID, so names never collide across runs.
+
+    Returns ``(url, landed, error)`` for every request, failed ones included.
+    The pages are kept in the checkpoint folder, so each is fetched once.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
+    pages = pages.checkpoint(eager=True)
     ok = pages.where(F.col("body").isNotNull()).select(
         "body", F.date_format("fetched_at", "yyyy-MM-dd").alias("dt")
     )
     ok.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("dt").text(landing_dir)
+    return pages.select("url", F.col("body").isNotNull().alias("landed"), "error")

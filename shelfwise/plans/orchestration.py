@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from shelfwise.operators.alerts import alert_trigger
 from shelfwise.operators.audit import audit_row
 from shelfwise.operators.landing_reports import landing_check
+from shelfwise.operators.merge import unabsorbed
 from shelfwise.plans.bronze import bronze_load
 from shelfwise.plans.gold import gold_publish
 from shelfwise.plans.silver import silver_refresh
@@ -34,7 +35,7 @@ def require_loadable(check: DataFrame) -> dict:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def write_audit(store: LakeStore, row: DataFrame) -> DataFrame:
@@ -157,8 +158,9 @@ def scheduled_run(
     New landed files are loaded (already loaded ones are never read), then
     silver runs incrementally from the store's file ledgers and product
     state, gold publishes, the alert gate fires and an audit row is
-    appended. A run whose landing holds no new usable row fails with
-    NO_DATA_FOUND before anything is written.
+    appended. Files that an earlier run loaded but did not merge are merged
+    now. A run with no new usable row and no such file fails with
+    NO_DATA_FOUND before anything but the audit row is written.
     """
     from shelfwise.plans.bronze import LEDGER_TABLE, RAW_LAYER, RAW_TABLE, bronze_load_folder
 
@@ -168,16 +170,15 @@ def scheduled_run(
     outcome = RunOutcome("Succeeded", 0, 0, 0, False, None)
     try:
         bronze = bronze_load_folder(spark, landing_dir, store, when, glob)
-        if bronze.rows_written == 0:
-            raise NoDataFound(NO_DATA_FOUND)
         outcome.rows_read = outcome.rows_written = bronze.rows_written
-        snapshot = store.read("silver", "inventory") if store.current_version("silver", "inventory") else None
+        merged = _or_empty(store.read_appended("silver", "merged_files"), spark, LEDGER_DDL)
+        files = store.read_appended(RAW_LAYER, LEDGER_TABLE)
+        if files is None or unabsorbed(files, merged).isEmpty():
+            raise NoDataFound(NO_DATA_FOUND)
         silver = silver_refresh(
-            store.read(RAW_LAYER, RAW_TABLE),
-            _or_empty(snapshot, spark, SNAPSHOT_DDL),
-            _or_empty(store.read_appended("silver", "merged_files"), spark, LEDGER_DDL),
-            store, when, run_id, policy,
-            raw_files=store.read_appended(RAW_LAYER, LEDGER_TABLE),
+            store.read_appended(RAW_LAYER, RAW_TABLE),
+            _or_empty(store.read_current("silver", "inventory"), spark, SNAPSHOT_DDL),
+            merged, store, when, run_id, policy, raw_files=files,
         )
         gold = gold_publish(silver.products, silver.inventory, store, when, policy)
         outcome.low_stock_count = gold.low_stock_count

@@ -20,9 +20,12 @@ from shelfwise.schemas import DIMENSIONS_TYPE, WAREHOUSE_TYPE
 
 # Reasons a landed file yields no product row.
 CORRUPT = "corrupt"
+REPEATED_KEYS = "repeated_keys"
 NO_PRODUCTS = "no_products"
 EMPTY = "empty"
 
+_END = "end of landed document"
+
 
 def list_landing(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
     """Paths, times and sizes of landed files without reading their content.
@@ -59,39 +62,28 @@ def read_landing(spark: SparkSession, paths: str | list[str], glob: str = "*.jso
     )
 
 
-def spread_files(landing: DataFrame) -> DataFrame:
-    """Spreads a listing over the cluster when it arrives in fewer partitions than cores.
-
-    A landing table stored as one Parquet row group would otherwise parse
-    every document in a single task. A listing that is already split at
-    least as finely as the cluster's parallelism is returned unchanged, so
-    large landings are never shuffled for this.
-    """
-    if landing.isStreaming:
-        return landing
-    cores = landing.sparkSession.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() >= cores:
-        return landing
-    return landing.repartition(cores)
-
-
 def parse_documents(landing: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed document), ``products`` (its array, if any) and ``reason``.
 
     ``reason`` is null for a usable file, else ``corrupt`` (not one valid JSON
-    document), ``no_products`` (valid, but not an object with an array
-    ``products``, e.g. a bare array or a message envelope) or ``empty``.
+    document), ``repeated_keys`` (valid, but some object names a key twice, so
+    its value is ambiguous), ``no_products`` (valid, but not an object with an
+    array ``products``, e.g. a bare array or a message envelope) or ``empty``.
     ``elements`` counts the array's elements, null ones included.
     """
-    doc = F.expr("try_parse_json(body)")
-    parsed = spread_files(landing).withColumn("doc", doc).withColumn(
-        "products", F.expr("try_variant_get(doc, '$.products', 'array<variant>')")
-    )
+    # The parser stops after the first complete document. As the first element
+    # of an array that a known text ends, a body is one document exactly when
+    # that text is the second element.
+    whole = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]'))
+    parsed = landing.withColumn("doc", F.try_parse_json(whole)).withColumn(
+        "doc", F.when(F.try_variant_get("doc", "$[1]", "string") == _END, F.expr("try_variant_get(doc, '$[0]', 'variant')"))
+    ).withColumn("products", F.expr("try_variant_get(doc, '$.products', 'array<variant>')"))
+    repeated = F.get_json_object(whole, "$[1]") == _END
     return parsed.withColumn("elements", F.size("products").cast("bigint")).withColumn(
         "elements", F.when(F.col("products").isNotNull(), F.col("elements"))
     ).withColumn(
         "reason",
-        F.when(F.col("doc").isNull(), F.lit(CORRUPT))
+        F.when(F.col("doc").isNull(), F.when(repeated, F.lit(REPEATED_KEYS)).otherwise(F.lit(CORRUPT)))
         .when(F.col("products").isNull(), F.lit(NO_PRODUCTS))
         .when(F.col("elements") == 0, F.lit(EMPTY)),
     )

@@ -166,7 +166,12 @@ class LakeStore:
         path = f"{self.table_dir(layer, name)}/{version}"
         df.write.mode("errorifexists").parquet(path)
         self.register(layer, name, path)
-        return self.read(layer, name)
+        return self.spark.read.parquet(path)
+
+    def read_current(self, layer: str, name: str) -> DataFrame | None:
+        """This store's newest version of an overwritten table, or None; whatever the catalog name points at."""
+        version = self.current_version(layer, name)
+        return None if version is None else self.spark.read.parquet(version)
 
     # append ----------------------------------------------------------------
     def _appended_path(self, layer: str, name: str) -> str:

@@ -35,6 +35,7 @@ def test_fetch_and_land(spark):
     assert got["p0.json"].body == bodies["p0.json"] and got["p0.json"].error is None
     assert got["missing.json"].body is None and got["missing.json"].error
     landing = tempfile.mkdtemp(prefix="shelfwise-landed-")
-    land_pages(pages, landing)
+    landed = {r.url.rsplit("/", 1)[-1]: r for r in land_pages(pages, landing).collect()}
+    assert [n for n, r in landed.items() if r.landed] == [*bodies] and landed["missing.json"].error
     scan = sorted(r.product_count for r in json_scan(read_landing(spark, landing, "*.txt")).collect())
     assert scan == [1, 2]
