@@ -7,9 +7,11 @@ buckets by sampled splitters over their leading bytes, sorted there, and
 compared with their neighbours; where a run of equal suffixes crosses from
 one bucket to the next, the first of the run is looked up.
 
-That is done twice: first for the whole neighbourhood of each anchor, which
-settles long copies with one row for about 35 bytes, then for each single
-stretch in neighbourhoods that share their anchor but are not equal.
+That is done at three sizes. The whole neighbourhood of an anchor comes first
+and settles long copies with one row for about 35 bytes. Neighbourhoods that
+share their anchor but are not equal are cut into groups of up to GROUP
+stretches, and groups that share their core but are not equal into single
+stretches.
 """
 
 from __future__ import annotations
@@ -23,26 +25,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import written
-from shelfwise.llm.text import range_hashes, slices
+from shelfwise.llm.text import mix, range_hashes, slices
 
 LENGTH = 100
 GRAM = 32
-
-_SUFFIX = "lead int, content long, doc_id long, row int, start int, n int"
-_NAMES = [c.split()[0] for c in _SUFFIX.split(", ")]
-_TYPES = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-_ORDER = _NAMES[:-1]
-#: What a row says: its passage was seen before; that is open, as its run began in an earlier bucket, if at all; it is the first of a run at a bucket's edge; its neighbourhood only partly equals another one.
+GROUP = 8
+
+#: `back` is how far the stretch at `start` begins before the anchor, or before the core of its group.
+_SUFFIX = "lead long, content long, doc_id long, row int, start int, n int, back int"
+#: The bytes on either side of a group's core, in which its stretches differ.
+_GROUPED = _SUFFIX + ", left long, right long"
+_ORDER = ["lead", "content", "doc_id", "row", "start"]
+#: What a row says: its passage was seen before; that is open for the first row of a bucket, whose run may have begun in an earlier one; it is the first of a run at a bucket's edge; its neighbourhood only partly equals another one.
 LATER, OPEN, FIRST, PARTLY = range(4)
 
 
-def _neighbourhoods(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of stretches with the same anchor: the first, how many there are, and the anchor's hash."""
+def _neighbourhoods(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For each run of stretches with the same anchor: the first, how many there are, the anchor and its hash."""
     grams = len(data) - GRAM + 1
     whole = np.repeat(at[1:], np.diff(at)) - np.arange(len(data)) >= length
     stretches = np.flatnonzero(whole)
     if not len(stretches):
-        return stretches, stretches, stretches
+        return stretches, stretches, stretches, stretches
     places = np.arange(grams)
     least = (range_hashes(data, places, places + GRAM) & np.uint64(0xFFFFFFFF00000000)) | places.astype(np.uint64)
     width, left = 1, length - GRAM + 1
@@ -53,90 +57,127 @@ def _neighbourhoods(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.n
         least = np.minimum(least[: len(least) - (left - width)], least[left - width :])
     least = least[stretches]
     first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    return stretches[first], np.diff(np.r_[first, len(least)]), (least[first] >> np.uint64(32)).astype(np.int64)
+    anchor, lead = least[first] & np.uint64(0xFFFFFFFF), least[first] >> np.uint64(32)
+    return stretches[first], np.diff(np.r_[first, len(least)]), anchor.astype(np.int64), lead
 
 
-def _rows(part: pa.RecordBatch, text: np.ndarray, lead: np.ndarray, content: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    of = pa.array(text)
-    columns = [lead.astype(np.uint32).view(np.int32), content.view(np.int64), part.column("doc_id").take(of), part.column("row").take(of), start.astype(np.int32), n.astype(np.int32)]
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], _NAMES)
+def _table(names: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "tinyint": pa.int8()}
+    fields = [c.split() for c in names.split(", ")]
+    arrays = [c if isinstance(c, pa.Array) else pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int64)) for c in columns]
+    return pa.RecordBatch.from_arrays([a.cast(kinds[kind]) for a, (_, kind) in zip(arrays, fields, strict=True)], [name for name, _ in fields])
 
 
 def _suffixes(length: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in slices(batch):
-                start, n, lead = _neighbourhoods(data, at, length)
+                start, n, anchor, lead = _neighbourhoods(data, at, length)
                 text = np.searchsorted(at, start, "right") - 1
-                yield _rows(part, text, lead, range_hashes(data, start, start + n - 1 + length), start - at[text], n)
+                of = pa.array(text)
+                content = range_hashes(data, start, start + n - 1 + length)
+                yield _table(_SUFFIX, lead, content, part.column("doc_id").take(of), part.column("row").take(of), start - at[text], n, anchor - start)
 
     return work
 
 
-def _stretches(length: int):
-    """A row for every single stretch of the neighbourhoods in `spans`."""
+def _groups(length: int):
+    """The neighbourhoods in `spans`, cut where the distance to the anchor is a multiple of GROUP."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in slices(batch):
                 spans = part.column("spans")
                 text = np.repeat(np.arange(part.num_rows), spans.value_lengths().to_numpy())
-                begin, n = (spans.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
-                text, start = np.repeat(text, n), np.repeat(begin + at[text] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                content = range_hashes(data, start, start + length)
-                yield _rows(part, text, content >> np.uint64(32), content, start - at[text], np.ones(len(start)))
+                begin, n, back = (spans.flatten().field(k).to_numpy().astype(np.int64) for k in range(3))
+                least = (back - n + 1) // GROUP
+                pieces = back // GROUP - least + 1
+                number = np.repeat(least - (np.cumsum(pieces) - pieces), pieces) + np.arange(pieces.sum())
+                text, anchor, begin, n = (np.repeat(x, pieces) for x in (text, begin + at[text] + back, begin + at[text], n))
+                core = anchor - GROUP * number
+                start, last = np.maximum(core - GROUP + 1, begin), np.minimum(core, begin + n - 1)
+                edges = []
+                for side in (core - GROUP + 1, core + length - GROUP + 1):
+                    total = np.zeros(len(core), np.uint64)
+                    for k in range(GROUP - 1):
+                        total = (total << np.uint64(8)) | data[np.clip(side + k, 0, len(data) - 1)]
+                    edges.append(total)
+                of = pa.array(text)
+                yield _table(
+                    _GROUPED, range_hashes(data, core, core + length - GROUP + 1), range_hashes(data, start, last + length), part.column("doc_id").take(of), part.column("row").take(of),
+                    start - at[text], last - start + 1, core - start, *edges,
+                )
 
     return work
 
 
-def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single stretches of groups. A stretch is the core, the last bytes to its left and the first to its right."""
+    for batch in batches:
+        n = batch.column("n").to_numpy().astype(np.int64)
+        turn = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        core, left, right = (np.repeat(batch.column(c).to_numpy().view(np.uint64), n) for c in ("lead", "left", "right"))
+        start, back = (np.repeat(batch.column(c).to_numpy().astype(np.int64), n) for c in ("start", "back"))
+        bits = (8 * (back - turn)).astype(np.uint64)
+        left &= (np.uint64(1) << bits) - np.uint64(1)
+        right >>= bits
+        content = mix(mix(mix(core + bits) + left) + right)
+        of = pa.array(np.repeat(np.arange(len(n)), n))
+        yield _table(_SUFFIX, content >> np.uint64(32), content, batch.column("doc_id").take(of), batch.column("row").take(of), start + turn, np.ones(len(turn)), back - turn)
+
+
+def _compared(names: str):
     """Compares each row of a sorted bucket with the first of its run, and each run with its neighbours."""
-    head: np.ndarray | None = None
-    opening, shares = True, True
-
     def told(rows: np.ndarray, kind: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()).cast(t) for c, t in zip(rows, _TYPES, strict=True)), pa.array(np.full(rows.shape[1], kind, np.int8))], [*_NAMES, "kind"])
+        return _table(f"{names}, kind tinyint", *rows, np.full(rows.shape[1], kind))
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in _NAMES])
-        if head is None:
-            yield told(rows[:, :1], FIRST)
-        else:
-            rows = np.concatenate([head, rows], 1)
-        new = np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(0)]
-        begin = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        later = (rows[2:5] != rows[2:5, begin[run]]).any(0)
-        if opening:
-            unsure = run == 0
-            unsure[0] &= head is None
-            yield told(rows[:, unsure], OPEN)
-            later &= run > 0
-        yield told(rows[:, later], LATER)
-        same = np.r_[shares, rows[0, begin[1:]] == rows[0, begin[:-1]]]
-        partly = same[:-1] | same[1:]
-        yield told(rows[:, begin[:-1][partly]], PARTLY)
-        head, shares, opening = rows[:, begin[-1:]], bool(same[-1]), opening and len(begin) == 1
-    if head is not None:
-        yield told(head, FIRST)
-        yield told(head, PARTLY)
-
-
-def _seen_before(suffixes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose content stands earlier too, and rows of unequal neighbourhoods with the same anchor."""
-    ranged = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    told = written(ranged.mapInArrow(_compared, f"{_SUFFIX}, kind tinyint"), name)
-    spot = F.struct("doc_id", "row", "start")
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head: np.ndarray | None = None
+        opening, shares = True, True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
+            if head is None:
+                yield told(rows[:, :1], FIRST)
+            else:
+                rows = np.concatenate([head, rows], 1)
+            new = np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(0)]
+            begin = np.flatnonzero(new)
+            run = np.cumsum(new) - 1
+            later = (rows[2:5] != rows[2:5, begin[run]]).any(0)
+            if opening:
+                unsure = run == 0
+                unsure[0] &= head is None
+                yield told(rows[:, unsure], OPEN)
+                later &= run > 0
+            yield told(rows[:, later], LATER)
+            same = np.r_[shares, rows[0, begin[1:]] == rows[0, begin[:-1]]]
+            partly = same[:-1] | same[1:]
+            yield told(rows[:, begin[:-1][partly]], PARTLY)
+            head, shares, opening = rows[:, begin[-1:]], bool(same[-1]), opening and len(begin) == 1
+        if head is not None:
+            yield told(head, FIRST)
+            yield told(head, PARTLY)
+
+    return work
+
+
+def _told(suffixes: DataFrame, names: str = _SUFFIX) -> DataFrame:
+    """The suffixes that a run, a bucket's edge or a neighbour says something about, with `kind`."""
+    return suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInArrow(_compared(names), f"{names}, kind tinyint")
+
+
+def _later(told: DataFrame) -> DataFrame:
+    """(doc_id, row, start, n, back) of what stands earlier too."""
+    spot, span = F.struct("doc_id", "row", "start"), ["doc_id", "row", "start", "n", "back"]
     # At most two rows for each bucket.
     firsts = F.broadcast(told.where(F.col("kind") == FIRST).groupBy("lead", "content").agg(F.min(spot).alias("first")))
     settled = told.where(F.col("kind") == OPEN).join(firsts, ["lead", "content"]).where(spot > F.col("first"))
-    span = ["doc_id", "row", "start", "n"]
-    return told.where(F.col("kind") == LATER).select(span).union(settled.select(span)), told.where(F.col("kind") == PARTLY).select(span)
+    return told.where(F.col("kind") == LATER).select(span).union(settled.select(span))
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.col("doc_id").alias("of_doc"), F.col("row").alias("of_row")).agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    return rows.groupBy(F.col("doc_id").alias("of_doc"), F.col("row").alias("of_row")).agg(F.collect_set(F.struct("start", "n", "back")).alias("spans"))
 
 
 def _kept(length: int):
@@ -182,12 +223,17 @@ def without_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Dat
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("row", F.hash("id", "text"))
-    whole, partly = _seen_before(texts.select("doc_id", "row", "text").mapInArrow(_suffixes(length), _SUFFIX), "neighbourhoods")
+    whole = written(_told(texts.select("doc_id", "row", "text").mapInArrow(_suffixes(length), _SUFFIX)), "neighbourhoods")
 
+    # Both joins read one shuffle of the texts, so nothing is written in between.
     dealt = texts.repartition("doc_id", "row")
+
     def with_spans(rows: DataFrame, how: str) -> DataFrame:
         spans = _spans(rows)
         return dealt.join(spans, (dealt.doc_id == spans.of_doc) & (dealt.row == spans.of_row), how).select("id", "doc_id", "row", "text", "spans")
 
-    single, _ = _seen_before(with_spans(partly, "inner").mapInArrow(_stretches(length), _SUFFIX), "stretches")
-    return with_spans(whole.union(single), "left").mapInArrow(_kept(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    partly = F.col("kind") == PARTLY
+    groups = _told(with_spans(whole.where(partly), "inner").mapInArrow(_groups(length), _GROUPED), _GROUPED)
+    single = _told(groups.where(partly).mapInArrow(_stretches, _SUFFIX))
+    gone = _later(whole).union(_later(groups)).union(_later(single))
+    return with_spans(gone, "left").mapInArrow(_kept(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
