@@ -146,10 +146,9 @@ def _compared(names: str):
             run = np.cumsum(new) - 1
             later = (rows[2:5] != rows[2:5, begin[run]]).any(0)
             if opening:
-                unsure = run == 0
+                unsure = (run == 0) & ~later
                 unsure[0] &= head is None
                 yield told(rows[:, unsure], OPEN)
-                later &= run > 0
             yield told(rows[:, later], LATER)
             same = np.r_[shares, rows[0, begin[1:]] == rows[0, begin[:-1]]]
             partly = same[:-1] | same[1:]
