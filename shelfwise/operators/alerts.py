@@ -54,9 +54,6 @@ def alert_trigger(counts: DataFrame, run_time, policy: StockPolicy = DEFAULT_POL
     )
 
 
-_TAGS = {"Critical": "[CRITICAL]", "High": "[HIGH]", "Medium": "[MEDIUM]"}
-
-
 def alert_messages(detail: DataFrame) -> DataFrame:
     """One outbox row per low-stock detail row: a tagged subject and a JSON body.
 

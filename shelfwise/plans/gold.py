@@ -17,14 +17,6 @@ from shelfwise.operators.reports import (
 from shelfwise.policy import DEFAULT_POLICY, DEFAULT_RUN_TIME, StockPolicy
 from shelfwise.sources.tables import LakeStore
 
-REPORTS = (
-    "inventory_summary",
-    "category_analysis",
-    "stock_alerts",
-    "low_stock_detail",
-    "category_stock_summary",
-)
-
 
 @dataclass
 class GoldResult:

@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Element fields of a feed page with the type each takes in the raw table.
-INTEGER_FIELDS = ("stock", "weight", "minimumOrderQuantity")
-DOUBLE_FIELDS = ("price", "discountPercentage", "rating")
-STRING_FIELDS = ("title", "category", "brand", "sku")
-
 DIMENSIONS_TYPE = T.StructType(
     [
         T.StructField("width", T.DoubleType()),
@@ -52,18 +47,6 @@ INVENTORY_COLUMNS = (
     "stock_status",
 )
 
-ALERT_COLUMNS = (
-    "product_id",
-    "stock",
-    "price",
-    "ingestion_time",
-    "source_file",
-    "stock_status",
-    "alert_level",
-    "alert_time",
-    "reorder_qty",
-)
-
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
