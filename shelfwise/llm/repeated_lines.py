@@ -2,8 +2,10 @@
 
 An exact set-similarity join over the distinct words of each line. The words
 are put in order of rarity; two lines of the wanted similarity share a word
-among the first few of each, so only lines that meet there are compared, and
-only where their lengths and the places of the shared word allow it.
+among the first few of each, so only lines that meet there are candidates.
+Their lengths, the places of the shared word and a bitmap of all words each
+bound how much two lines can have in common; the words themselves are fetched
+for lines that pass.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.candidates import blocks, once, with_sizes
+from shelfwise.llm.candidates import BLOCK, blocks, once, with_sizes
 from shelfwise.llm.columns import free_name
-from shelfwise.llm.storage import saved
+from shelfwise.llm.storage import saved, written
 from shelfwise.llm.text import HASH_BITS, MULTIPLIERS, Words, distinct, lines, mix, overlaps, runs, slices
 
 SIMILARITY = 80
@@ -57,8 +59,14 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def _parities(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each set: whether it has an odd number of words with that bit. Sets differ in no fewer words than bits."""
+    bit, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
+    return tuple(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), begin).view(np.int64) if len(begin) else np.zeros(0, np.int64) for half in (upper, ~upper))
+
+
 def _described(counts: np.ndarray | None, percent: int):
-    """Rows for the lines; with counts, also the hashes of their first words by rarity."""
+    """Rows for the lines; with counts, also their parities and the hashes of their first words by rarity."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in slices(batch):
@@ -72,13 +80,40 @@ def _described(counts: np.ndarray | None, percent: int):
                     order = np.lexsort((hashes, counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)], of))
                     length = size - -(-size * percent // 100) + 1
                     chosen = hashes[order][np.arange(len(hashes)) - begin[of] < length[of]]
+                    rows.extend(pa.array(half) for half in _parities(hashes, begin))
                     rows.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array((chosen & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32))))
-                    names.append("words")
+                    names.extend(["upper", "lower", "words"])
                 yield pa.RecordBatch.from_arrays(rows, names)
 
     return work
 
 
+def _possible(percent: int):
+    """The rows of each task that could resemble another row of it, held against each other in squares of BLOCK rows."""
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, "task"):
+            if len(group) == 1:
+                continue
+            size, place = (group[c].to_numpy().astype(np.int64) for c in ("size", "place"))
+            upper, lower = (group[c].to_numpy().view(np.uint64) for c in ("upper", "lower"))
+            could = np.zeros(len(size), bool)
+            for i in range(0, len(size), BLOCK):
+                for j in range(i, len(size), BLOCK):
+                    a, b = (slice(i, i + BLOCK), None), (None, slice(j, j + BLOCK))
+                    total = size[a] + size[b]
+                    most = (total - np.bitwise_count(upper[a] ^ upper[b]) - np.bitwise_count(lower[a] ^ lower[b])) // 2
+                    most = np.minimum(most, np.minimum((size - place)[a], (size - place)[b]))
+                    met = (100 + percent) * most >= percent * total
+                    if i == j:
+                        np.fill_diagonal(met, False)
+                    could[i : i + BLOCK] |= met.any(1)
+                    could[j : j + BLOCK] |= met.any(0)
+            if could.any():
+                yield from group.filter(pa.array(could)).select(["task", "item"]).combine_chunks().to_batches()
+
+    return work
+
+
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the lines that the last column names."""
     for batch in batches:
@@ -116,6 +151,21 @@ def _earliest(percent: int):
     return work
 
 
+def _dealt_by_word(rows: DataFrame) -> DataFrame:
+    """Adds `task`: the rows of a word, or a pair of parts of them where a word could have far more rows than most.
+
+    Rows are counted in groups of words, at most 2**COUNT_BITS, so the counts
+    can be broadcast. No word has more rows than its group.
+    """
+    group = F.col("node").bitwiseAND((1 << COUNT_BITS) - 1)
+    counts = rows.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = saved(counts)
+    usual = max(BLOCK, 4 * (counts.agg(F.sum("rows")).first()[0] or 0) >> COUNT_BITS)
+    many = F.broadcast(counts.where(F.col("rows") > usual))
+    sizes = rows.join(many, group == many.group, "left").drop("group").withColumnsRenamed({"size": "words", "rows": "size"})
+    return blocks(sizes.fillna(1, ["size"]), usual).drop("size", "node").withColumnRenamed("words", "size")
+
+
 def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """The documents without the lines that repeat an earlier one.
 
@@ -133,15 +183,18 @@ def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> D
     body, smallest = F.col("text").cast("string"), F.lit(-(2**63))
     texts = documents.withColumn(row, F.xxhash64("doc_id", "text"))
     narrow = texts.select(F.coalesce(F.col("doc_id").cast("long"), smallest).alias("doc_id"), F.col(row).alias("row"), body.alias("text"))
-    described = narrow.mapInArrow(_described(word_counts(narrow), percent), f"{_LINE}, words array<int>")
-    items = described.groupBy("item", "size").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("first")).select("item", "first.*")
-    met = with_sizes(items.select("item", "row", "line", F.explode("words").alias("node")))
-    met = saved(met)
-    members = blocks(once(met)).select("task", "item")
+    described = narrow.mapInArrow(_described(word_counts(narrow), percent), f"{_LINE}, upper long, lower long, words array<int>")
+    items = written(described.groupBy("item", "size", "upper", "lower").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("one")).select("item", "size", "upper", "lower", "one.*"), "line-sets")
+    # The place is that of the shared word in the order of rarity. For the first word that two lines share it bounds the rest.
+    first = items.select("item", "size", "upper", "lower", F.posexplode("words").alias("place", "node"))
+    alike = _dealt_by_word(first).repartition("task").sortWithinPartitions("task")
+    members = saved(alike.mapInArrow(_possible(percent), "task long, item long").withColumnRenamed("task", "node"))
+    members = saved(blocks(once(with_sizes(members))).select("task", "item"))
+    spots = items.join(members.select("item").distinct(), "item", "left_semi")
 
     # Both uses of `dealt` have all columns, so they read one shuffle of the texts.
     dealt = texts.repartition(row)
-    wanted = met.groupBy(F.col("row").alias("key")).agg(F.collect_set("line").alias("wanted"))
+    wanted = spots.groupBy(F.col("row").alias("key")).agg(F.collect_set("line").alias("wanted"))
     asked = dealt.join(wanted, dealt[row] == wanted.key)
     names = [f"c{i}" for i in range(len(asked.columns))]
     for column, new in (("doc_id", "place"), ("text", "body"), (row, "row")):
