@@ -23,8 +23,6 @@ from shelfwise.llm.storage import saved, written
 from shelfwise.llm.text import HASH_BITS, MULTIPLIERS, Words, distinct, lines, mix, overlaps, runs, slices
 
 SIMILARITY = 80
-#: Lines of fewer distinct words, such as headings and short answers, may repeat.
-LEAST_WORDS = 5
 #: Words are counted in so many groups; any order is correct, and rare words first is fast.
 COUNT_BITS = 16
 
@@ -32,13 +30,13 @@ _LINE = "doc_id long, row long, line int, item long, size int"
 
 
 def _word_sets(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For lines with enough words: their text, number in the text, and distinct words with the n+1 offsets."""
+    """For lines with words: their text, number in the text, and distinct words with the n+1 offsets."""
     words, (start, _, text) = Words(data, at), lines(data, at)
     of = np.searchsorted(start, words.start, "right") - 1
     hashes, first = distinct(words.hashes() >> np.uint64(64 - HASH_BITS), of, len(start))
     size = np.diff(first)
     number = np.arange(len(start)) - np.searchsorted(text, text)
-    keep = size >= LEAST_WORDS
+    keep = size > 0
     return text[keep], number[keep], hashes[np.repeat(keep, size)], np.r_[0, np.cumsum(size[keep])]
 
 
@@ -66,7 +64,10 @@ def _parities(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _described(counts: np.ndarray | None, percent: int):
-    """Rows for the lines; with counts, also their parities and the hashes of their first words by rarity."""
+    """Rows for the lines; with counts, also their parities and the hashes of their first words by rarity.
+
+    A line so short that one more word is too great a difference resembles only equal sets, and has no first words.
+    """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in slices(batch):
@@ -78,7 +79,7 @@ def _described(counts: np.ndarray | None, percent: int):
                 if counts is not None:
                     of = np.repeat(np.arange(len(size)), size)
                     order = np.lexsort((hashes, counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)], of))
-                    length = size - -(-size * percent // 100) + 1
+                    length = np.where(100 * size >= percent * (size + 1), size - -(-size * percent // 100) + 1, 0)
                     chosen = hashes[order][np.arange(len(hashes)) - begin[of] < length[of]]
                     rows.extend(pa.array(half) for half in _parities(hashes, begin))
                     rows.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array((chosen & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32))))
@@ -172,8 +173,8 @@ def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> D
     A line goes when an earlier line, in a document of smaller doc_id or
     further up in the same one, has a Jaccard similarity of at least `percent`
     over distinct words, the case of A-Z aside. Lines are judged on the input,
-    so a line goes even if the earlier one does too. Lines of fewer than
-    LEAST_WORDS distinct words stay. A document whose lines all go is dropped;
+    so a line goes even if the earlier one does too. Lines
+    without words stay. A document whose lines all go is dropped;
     other documents keep their columns, with n_chars, where there is one, set
     to the new length. Null and empty texts stay as they are. A null doc_id
     counts as the smallest, and rows with the same doc_id are in order of a
@@ -184,7 +185,7 @@ def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> D
     texts = documents.withColumn(row, F.xxhash64("doc_id", "text"))
     narrow = texts.select(F.coalesce(F.col("doc_id").cast("long"), smallest).alias("doc_id"), F.col(row).alias("row"), body.alias("text"))
     described = narrow.mapInArrow(_described(word_counts(narrow), percent), f"{_LINE}, upper long, lower long, words array<int>")
-    items = written(described.groupBy("item", "size", "upper", "lower").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("one")).select("item", "size", "upper", "lower", "one.*"), "line-sets")
+    items = written(described.where(F.size("words") > 0).groupBy("item", "size", "upper", "lower").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("one")).select("item", "size", "upper", "lower", "one.*"), "line-sets")
     # The place is that of the shared word in the order of rarity. For the first word that two lines share it bounds the rest.
     first = items.select("item", "size", "upper", "lower", F.posexplode("words").alias("place", "node"))
     alike = _dealt_by_word(first).repartition("task").sortWithinPartitions("task")
