@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.storage import saved
-from shelfwise.llm.text import Words, slices
+from shelfwise.llm.text import slices
 from shelfwise.llm.tokens import Encoder, tokenizer_path
 
 CAPACITY = 2048
@@ -65,13 +66,7 @@ def _measured(path: str):
         for batch in batches:
             for part, data, at in slices(batch):
                 sizes = np.diff(encoder.encode(data, at)[1]) + 1
-                words = Words(data, at)
-                hashes, of = words.shingles()
-                least = np.zeros(part.num_rows, np.uint64)
-                if len(of):
-                    begin = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-                    least[of[begin]] = np.minimum.reduceat(hashes, begin)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(sizes), pa.array(least.view(np.int64))], ["doc_id", "source", "size", "cluster"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(sizes), part.column("row")], ["doc_id", "source", "size", "row"])
 
     return work
 
@@ -79,11 +74,15 @@ def _measured(path: str):
 def measured(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """(doc_id, source, size, cluster) of each document: its tokens with an end token, and its duplicate cluster.
 
-    The cluster is the least hash of the document's five-word shingles, which
-    near copies mostly share.
+    The cluster is the document's group of near duplicates. Documents are told
+    apart by a hash of doc_id and text, so those without a doc_id have one too.
     """
     plain = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("source").alias("source"), F.col("text").cast("string").alias("text"))
-    return plain.mapInArrow(_measured(tokenizer_path(tokenizer)), "doc_id long, source long, size long, cluster long")
+    plain = plain.withColumn("row", F.xxhash64("doc_id", "text"))
+    sizes = plain.mapInArrow(_measured(tokenizer_path(tokenizer)), "doc_id long, source long, size long, row long")
+    groups = near_duplicates(plain.select(F.col("row").alias("doc_id"), "text"))
+    clusters = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("cluster"))
+    return sizes.join(clusters, "row").select("doc_id", "source", "size", "cluster")
 
 
 def _packed(capacity: int):

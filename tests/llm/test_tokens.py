@@ -18,7 +18,7 @@ from shelfwise.llm.text import slices
 from shelfwise.llm.token_counts import VOCABULARY, Counter, pieces, token_counts
 from shelfwise.llm.token_files import END, read_token_files, write_token_files
 from shelfwise.llm.tokens import Encoder, tokenizer_path
-from tests.llm.texts import documents, odd_texts, with_clashing_names
+from tests.llm.texts import documents, odd_texts, sentence, with_clashing_names
 
 PARTS = [*" \n\t\r abcéß'sé 12 　 \u0085\x1c|<>漢字🙂!", "<|endoftext|>", "  ", "don't", "▁", "ing"]
 
@@ -93,6 +93,14 @@ def test_best_fit_takes_the_fullest_bin_that_allows_it():
     assert best_fit(np.array([6, 5, 4]), np.arange(3), np.array([7, 8, 7]), 10).tolist() == [0, 1, 1]
 
 
+def test_near_copies_are_one_cluster(spark):
+    rng = random.Random(3)
+    base = sentence(rng, 200).split()
+    copies = [" ".join([*base[:k], *sentence(rng, 20).split(), *base[k + 20 :]]) for k in range(0, 180, 6)]
+    rows = measured(documents(spark, [" ".join(base), *copies, (None, copies[0] + " more")])).collect()
+    assert len(rows) == 32 and len({r.cluster for r in rows}) == 1
+
+
 def test_packing_places_every_token_once(spark):
     table = with_clashing_names(documents(spark, [*odd_texts(), *["the same text"] * 50]))
     sizes = {r.doc_id: r for r in measured(table).collect()}
