@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import leaked_items
+from shelfwise.llm.fill_in_middle import digests, fill_in_middle
+from shelfwise.llm.language_id import text_languages
 from shelfwise.llm.language_model import scored_texts
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import packed
@@ -13,9 +15,10 @@ from shelfwise.llm.quality import quality
 from shelfwise.llm.repeated_lines import without_repeated_lines
 from shelfwise.llm.repeated_passages import without_repeated_passages
 from shelfwise.llm.secrets import secrets
-from shelfwise.llm.storage import new_folder
+from shelfwise.llm.storage import new_folder, written
 from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.token_files import read_token_files, write_token_files
+from shelfwise.llm.vector_codes import coded_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +76,22 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document under word counts and under the recurrent model."""
     return scored_texts(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, and how likely it is."""
+    return text_languages(_table(spark, data_dir, "documents"))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end or left plain: its form, its parts, and digests of the output and of the text restored from it."""
+    return digests(fill_in_middle(_table(spark, data_dir, "documents")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product code of every vector, with its error, that of all vectors with the same label, and a digest of the codebooks."""
+    codes, books = coded_vectors(_table(spark, data_dir, "embeddings"))
+    codes = written(codes, "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    joined = codes.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(books.sha256() if books else None).cast("string").alias("codebooks_sha256"))
