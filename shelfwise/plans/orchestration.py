@@ -173,6 +173,7 @@ def scheduled_run(
         outcome.rows_read = outcome.rows_written = bronze.rows_written
         merged = _or_empty(store.read_appended("silver", "merged_files"), spark, LEDGER_DDL)
         files = store.read_appended(RAW_LAYER, LEDGER_TABLE)
+        files = None if files is None else files.where("rows > 0")
         if files is None or unabsorbed(files, merged).isEmpty():
             raise NoDataFound(NO_DATA_FOUND)
         silver = silver_refresh(

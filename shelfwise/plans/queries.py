@@ -15,7 +15,7 @@ from shelfwise.functions.rules import stock_status as status_rule
 from shelfwise.operators import alerts, audit, clean, forecast, history, landing_reports, merge, quality, reports, sketches
 from shelfwise.plans import bronze as bronze_job
 from shelfwise.plans import gold as gold_job
-from shelfwise.plans import orchestration
+from shelfwise.plans import compaction, orchestration, reload
 from shelfwise.plans import silver as silver_job
 from shelfwise.plans.feed_tables import read_table
 from shelfwise.policy import DEFAULT_RUN_TIME
@@ -392,6 +392,17 @@ def bronze_load(spark, data_dir, run_time=DEFAULT_RUN_TIME):
     return result.rows
 
 
+def reload_rewritten_files(spark, data_dir):
+    """Loads files whose content changed after their load; returns the inventory with the corrections."""
+    store = LakeStore.fresh(spark, "reload")
+    return reload.reload_rewritten_files(_landing(spark, data_dir), _t(spark, data_dir, "raw_products"), store).inventory
+
+
+def compact_raw_table(spark, data_dir):
+    """Rewrites the raw table by load day without repeated appends; returns the figures of each day."""
+    return compaction.compact_raw_table(LakeStore.fresh(spark, "compact"), _t(spark, data_dir, "raw_products")).report
+
+
 def gold_publish(spark, data_dir, run_time=DEFAULT_RUN_TIME):
     """Publishes the five reports; returns the low-stock and overstock counts."""
     store = LakeStore.fresh(spark, "gold")

@@ -20,11 +20,17 @@ from shelfwise.schemas import DIMENSIONS_TYPE, WAREHOUSE_TYPE
 
 # Reasons a landed file yields no product row.
 CORRUPT = "corrupt"
-REPEATED_KEYS = "repeated_keys"
 NO_PRODUCTS = "no_products"
 EMPTY = "empty"
 
+#: Element fields with a column of their own from the start; every other field is kept by name.
+DECLARED_FIELDS = (
+    "id", "title", "category", "brand", "price", "stock", "discountPercentage", "rating", "weight", "minimumOrderQuantity",
+)
+UNDECLARED = "undeclared"
+
 _END = "end of landed document"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def list_landing(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
@@ -66,34 +72,44 @@ def parse_documents(landing: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed document), ``products`` (its array, if any) and ``reason``.
 
     ``reason`` is null for a usable file, else ``corrupt`` (not one valid JSON
-    document), ``repeated_keys`` (valid, but some object names a key twice, so
-    its value is ambiguous), ``no_products`` (valid, but not an object with an
-    array ``products``, e.g. a bare array or a message envelope) or ``empty``.
+    document), ``no_products`` (valid, but not an object with an array
+    ``products``, e.g. a bare array or a message envelope) or ``empty``.
     ``elements`` counts the array's elements, null ones included.
+
+    A byte-order mark before the document is skipped. Where an object names a
+    key twice the last value counts; that is a session setting of Spark, which
+    is switched on here. A document above VARIANT's size limit has no ``doc``,
+    but its elements are read one by one, each up to that limit.
     """
+    landing.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first complete document. As the first element
     # of an array that a known text ends, a body is one document exactly when
     # that text is the second element.
-    whole = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]'))
+    whole = F.concat(F.lit("["), F.ltrim("body", F.lit(_BYTE_ORDER_MARK)), F.lit(f',"{_END}"]'))
     parsed = landing.withColumn("doc", F.try_parse_json(whole)).withColumn(
         "doc", F.when(F.try_variant_get("doc", "$[1]", "string") == _END, F.expr("try_variant_get(doc, '$[0]', 'variant')"))
-    ).withColumn("products", F.expr("try_variant_get(doc, '$.products', 'array<variant>')"))
-    repeated = F.get_json_object(whole, "$[1]") == _END
+    )
+    texts = F.from_json(whole, "array<string>")
+    large = F.when(F.col("doc").isNull(), F.when(F.get(texts, F.lit(1)) == _END, F.get(texts, F.lit(0))))
+    parsed = parsed.withColumn("_large", large).withColumn(
+        "products",
+        F.when(F.col("_large").isNull(), F.expr("try_variant_get(doc, '$.products', 'array<variant>')"))
+        .otherwise(F.from_json("_large", "products array<variant>")["products"]),
+    ).withColumn("_large", F.col("_large").isNotNull())
     return parsed.withColumn("elements", F.size("products").cast("bigint")).withColumn(
         "elements", F.when(F.col("products").isNotNull(), F.col("elements"))
     ).withColumn(
         "reason",
-        F.when(F.col("doc").isNull(), F.when(repeated, F.lit(REPEATED_KEYS)).otherwise(F.lit(CORRUPT)))
+        F.when(F.col("doc").isNull() & ~F.col("_large"), F.lit(CORRUPT))
         .when(F.col("products").isNull(), F.lit(NO_PRODUCTS))
         .when(F.col("elements") == 0, F.lit(EMPTY)),
-    )
+    ).drop("_large")
 
 
-def is_json_object(doc: Column | str = "doc") -> Column:
-    """True when a parsed document's top level is a JSON object."""
-    d = F.col(doc) if isinstance(doc, str) else doc
+def is_json_object() -> Column:
+    """True when the top level of a document of :func:`parse_documents` is a JSON object."""
     # A cast to an empty struct succeeds only for objects and copies no values.
-    return d.isNotNull() & F.try_variant_get(d, "$", "struct<>").isNotNull()
+    return F.try_variant_get("doc", "$", "struct<>").isNotNull() | F.col("products").isNotNull()
 
 
 def explode_elements(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -150,6 +166,23 @@ def typed_fields(elements: DataFrame) -> DataFrame:
     return elements.withColumns(cols)
 
 
+def undeclared_fields(element: str = "e") -> Column:
+    """Every other field of an element as (field, value), the value as JSON text, so that a new field needs no new column."""
+    entries = F.map_entries(F.try_variant_get(element, "$", "map<string,variant>"))
+    others = F.filter(entries, lambda x: ~x["key"].isin(*DECLARED_FIELDS))
+    return F.transform(others, lambda x: F.struct(x["key"].alias("field"), F.to_json(x["value"]).alias("value")))
+
+
+def undeclared_values(raw: DataFrame) -> DataFrame:
+    """(source_file, source_pos, product_id, field, value): the undeclared fields of raw rows, without JSON nulls.
+
+    A raw table that no load has written such fields to has none.
+    """
+    if UNDECLARED not in raw.columns:
+        raw = raw.withColumn(UNDECLARED, F.lit(None).cast("array<struct<field:string,value:string>>"))
+    return raw.select("source_file", "source_pos", "product_id", F.inline(UNDECLARED)).where("value <> 'null'")
+
+
 RAW_FIELD_ORDER = (
     "product_id",
     "title",
@@ -168,17 +201,21 @@ RAW_FIELD_ORDER = (
 )
 
 
-def raw_rows(landing: DataFrame, run_time) -> DataFrame:
+def raw_rows(landing: DataFrame, run_time=None, all_fields: bool = False) -> DataFrame:
     """Raw-table rows of a landing listing: typed fields plus lineage.
 
-    ``ingestion_time`` is one value for the whole load, ``source_file`` the
-    file URI exactly as listed and ``source_pos`` the element's position.
+    ``ingestion_time`` is one value for the whole load, or without a
+    ``run_time`` the time each file was modified; ``source_file`` is the file
+    URI exactly as listed and ``source_pos`` the element's position. With
+    ``all_fields`` the column ``undeclared`` holds every field that is not
+    among the declared ones.
     """
-    elements = explode_elements(parse_documents(landing))
+    elements = explode_elements(parse_documents(landing), *(["modified_at"] if run_time is None else []))
     typed = typed_fields(elements)
     return typed.select(
         *RAW_FIELD_ORDER,
-        timestamp_literal(run_time).alias("ingestion_time"),
+        (F.col("modified_at") if run_time is None else timestamp_literal(run_time)).alias("ingestion_time"),
         "source_file",
         "source_pos",
+        *([undeclared_fields().alias(UNDECLARED)] if all_fields else []),
     )

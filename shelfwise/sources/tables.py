@@ -4,8 +4,10 @@ A :class:`LakeStore` owns one root folder (on a cluster, a shared file
 system). Every overwrite writes a new version folder and then points the
 catalog name at it, so a job never overwrites a path that its own plan reads,
 and a failed write leaves the previous version readable under the same name.
-Appends go to one folder per table and admit new columns; a column whose type
-conflicts with the table's is rejected before anything is written.
+Appends admit new columns; a column whose type conflicts with the table's is
+rejected before anything is written. Each append is a part: a folder that is
+written beside the table and becomes visible whole, by one rename. On a file
+system without atomic folder renames, readers can see part of it meanwhile.
 """
 
 from __future__ import annotations
@@ -77,6 +79,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def move_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a folder; the target's parent is created when missing."""
+    fs, src = _hadoop_path(spark, source)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def new_part() -> str:
+    """A unique folder name; later names sort last."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """All parts under a folder as one table; a column that a part lacks reads as null."""
+    return spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(path)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -162,8 +183,7 @@ class LakeStore:
         plan is still reading, and the name moves only after the write has
         succeeded.
         """
-        version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(layer, name)}/{version}"
+        path = f"{self.table_dir(layer, name)}/v={new_part()}"
         df.write.mode("errorifexists").parquet(path)
         self.register(layer, name, path)
         return self.spark.read.parquet(path)
@@ -175,7 +195,10 @@ class LakeStore:
 
     # append ----------------------------------------------------------------
     def _appended_path(self, layer: str, name: str) -> str:
-        return self.table_dir(layer, name) + "/data"
+        """The folder of an appended table: that of its last rewrite, if there was one."""
+        base = self.table_dir(layer, name)
+        rewritten = [d for d in list_dirs(self.spark, base) if d.startswith("data-")]
+        return f"{base}/{rewritten[-1] if rewritten else 'data'}"
 
     def _current_schema(self, layer: str, name: str) -> T.StructType | None:
         """Schema of an appended table: from the catalog when registered here, else from its files."""
@@ -183,14 +206,14 @@ class LakeStore:
         if self._same_location(self.registered_location(layer, name), path):
             return self.read(layer, name).schema
         if path_exists(self.spark, path):
-            return self.spark.read.option("mergeSchema", "true").parquet(path).schema
+            return read_parts(self.spark, path).schema
         return None
 
     @staticmethod
     def _conflicts(current: T.StructType, df: DataFrame, path: str) -> None:
         old = {f.name: f.dataType for f in current}
         for f in df.schema:
-            if f.name in old and old[f.name] != f.dataType:
+            if f.name in old and old[f.name].simpleString() != f.dataType.simpleString():
                 raise SchemaConflict(
                     f"column {f.name!r} is {old[f.name].simpleString()} in {path}, "
                     f"append has {f.dataType.simpleString()}"
@@ -210,16 +233,46 @@ class LakeStore:
         ``df``; it is known without reading the folder's file footers, so an
         append costs the same however large the table already is.
         """
-        path = self._appended_path(layer, name)
-        current = self.check_append(df, layer, name)
-        df.write.mode("append").parquet(path)
+        return self.publish(layer, name, self.stage(df, layer, name), df.schema)
+
+    def stage(self, df: DataFrame, layer: str, name: str, part: str | None = None, partition_by: str | None = None) -> str:
+        """Writes ``df`` beside the table, where no reader sees it; returns the name of the part."""
+        self.check_append(df.drop(partition_by) if partition_by else df, layer, name)
+        part = part or new_part()
+        df.write.parquet(self.staged_path(layer, name, part), partitionBy=partition_by)
+        return part
+
+    def staged_path(self, layer: str, name: str, part: str) -> str:
+        return f"{self.table_dir(layer, name)}/_staged/{part}"
+
+    def staged_parts(self, layer: str, name: str) -> list[str]:
+        """Complete parts that are written but not in the table."""
+        parts = list_dirs(self.spark, f"{self.table_dir(layer, name)}/_staged")
+        return [p for p in parts if path_exists(self.spark, f"{self.staged_path(layer, name, p)}/_SUCCESS")]
+
+    def has_part(self, layer: str, name: str, part: str) -> bool:
+        """Whether a part has become visible since the table was last rewritten."""
+        return path_exists(self.spark, f"{self._appended_path(layer, name)}/{part}")
+
+    def publish(self, layer: str, name: str, part: str, schema: T.StructType | None = None) -> str:
+        """Adds a staged part to the table, all of its rows at once; returns the table's folder."""
+        staged, path = self.staged_path(layer, name, part), self._appended_path(layer, name)
+        current = self._current_schema(layer, name)
         merged = T.StructType(list(current.fields) if current is not None else [])
-        for f in df.schema:
+        for f in schema or self.spark.read.parquet(staged).schema:
             if f.name not in merged.fieldNames():
-                merged = merged.add(f)
+                merged = merged.add(f.name, f.dataType)
+        move_dir(self.spark, staged, f"{path}/{part}")
         self._register_schema(layer, name, path, merged)
         return path
 
+    def replace_appended(self, layer: str, name: str, part: str, schema: T.StructType) -> str:
+        """Puts a staged part in the place of the whole table; the old folder stays. Nothing may append meanwhile."""
+        path = f"{self.table_dir(layer, name)}/data-{part}"
+        move_dir(self.spark, self.staged_path(layer, name, part), path)
+        self._register_schema(layer, name, path, schema)
+        return path
+
     def _register_schema(self, layer: str, name: str, path: str, schema: T.StructType) -> None:
         self.ensure_database(layer)
         full = self.table_name(layer, name)
@@ -230,7 +283,7 @@ class LakeStore:
                 return
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
-        self.spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
 
     def read_appended(self, layer: str, name: str) -> DataFrame | None:
         """The appended table (by name when registered here), or None before the first append."""
@@ -239,4 +292,4 @@ class LakeStore:
             return self.read(layer, name)
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        return read_parts(self.spark, path)

@@ -18,7 +18,7 @@ from shelfwise.operators.forecast import stock_anomaly_scores
 from shelfwise.operators.merge import rebuild_inventory
 from shelfwise.operators.quality import duplicate_row_report
 from shelfwise.plans import orchestration
-from shelfwise.plans.bronze import LEDGER_TABLE, RAW_LAYER, RAW_TABLE, bronze_load_folder
+from shelfwise.plans.bronze import RAW_LAYER, RAW_TABLE
 from shelfwise.schemas import INVENTORY_COLUMNS
 from shelfwise.sources.landing import parse_documents, raw_rows
 from shelfwise.sources.tables import LakeStore
@@ -33,11 +33,11 @@ def _listing(spark, bodies):
 
 
 def test_a_body_is_one_document_or_unusable(spark):
-    bodies = [PAGE, f"{PAGE} {PAGE}", f"{PAGE},{PAGE}", f"{PAGE} xyz", f"{PAGE}]", '{"products": [{"id": 1, "id": 2}]}', f"\n{PAGE}\n", "", None]
+    bodies = [PAGE, f"{PAGE} {PAGE}", f"{PAGE},{PAGE}", f"{PAGE} xyz", f"{PAGE}]", '{"products": [{"id": 1, "id": 2}]}', f"\n{PAGE}\n", "", None, f"\ufeff{PAGE}"]
     listing = _listing(spark, bodies)
     reasons = [r.reason for r in parse_documents(listing).orderBy("file_path").collect()]
-    assert reasons == [None, "corrupt", "corrupt", "corrupt", "corrupt", "repeated_keys", None, "corrupt", "corrupt"]
-    assert {r.source_file for r in raw_rows(listing, "2025-12-01 00:00:00").collect()} == {"f0", "f6"}
+    assert reasons == [None, "corrupt", "corrupt", "corrupt", "corrupt", None, None, "corrupt", "corrupt", None]
+    assert {r.source_file: r.product_id for r in raw_rows(listing, "2025-12-01 00:00:00").collect()} == {"f0": 1, "f5": 2, "f6": 1, "f9": 1}
 
 
 def test_number_text(spark):
@@ -96,24 +96,3 @@ def test_runs_go_on_after_failures_and_ignore_other_stores(spark, monkeypatch):
     raw, inventory = store.read_appended(RAW_LAYER, RAW_TABLE), store.read_current("silver", "inventory")
     assert inventory.count() == 3
     assert_same_rows(inventory.select(*INVENTORY_COLUMNS).collect(), rebuild_inventory(raw).select(*INVENTORY_COLUMNS).collect())
-
-
-def test_a_load_that_ended_before_its_ledger_is_not_repeated(spark, monkeypatch):
-    landing, store = tempfile.mkdtemp(prefix="shelfwise-landing-"), LakeStore.fresh(spark, "test-ledger")
-    _land(landing, "a.json", [_product(1, 5)])
-    append = LakeStore.append
-
-    def failing(self, rows, layer, name):
-        if name == LEDGER_TABLE:
-            raise OSError("made-up failure")
-        return append(self, rows, layer, name)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(LakeStore, "append", failing)
-        try:
-            bronze_load_folder(spark, landing, store, "2025-12-01 06:00:00")
-        except OSError:
-            pass
-    _land(landing, "b.json", [_product(2, 6)])
-    assert bronze_load_folder(spark, landing, store, "2025-12-02 06:00:00").rows_written == 1
-    assert sorted(r.product_id for r in store.read_appended(RAW_LAYER, RAW_TABLE).collect()) == [1, 2]
