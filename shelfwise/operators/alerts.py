@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.rules import low_alert_level, low_reorder_qty, over_alert_level
@@ -76,3 +76,24 @@ def alert_messages(detail: DataFrame) -> DataFrame:
                     F.concat(F.lit("("), F.col("stock").cast("string"), F.lit(" left)"))).alias("subject"),
         body.alias("body"),
     )
+
+
+def _level(stock: str, policy: StockPolicy) -> Column:
+    return F.when(F.col(stock) < policy.low_below, low_alert_level(stock, policy)).otherwise("None")
+
+
+def alert_changes(before: DataFrame, after: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Products whose low-stock level differs between two inventories, each with one row per product.
+
+    A product without low stock, or missing from ``before``, has the level
+    None. ``change`` is worse when the level rose towards Critical, else
+    better.
+    """
+    old = before.select("product_id", F.col("stock").alias("_old"))
+    both = after.join(old, "product_id", "left").select(
+        "product_id", _level("_old", policy).alias("previous_level"), _level("stock", policy).alias("alert_level"), "stock",
+        F.when(F.col("stock") < policy.low_below, low_reorder_qty("stock", policy)).otherwise(0).cast("int").alias("reorder_qty"),
+    )
+    ranks = F.array(*(F.lit(level) for level in ("None", "Medium", "High", "Critical")))
+    worse = F.array_position(ranks, F.col("alert_level")) > F.array_position(ranks, F.col("previous_level"))
+    return both.where("previous_level <> alert_level").withColumn("change", F.when(worse, "worse").otherwise("better"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_TABLES = ("feed_files", "raw_products", "stock_snapshot", "merged_files", "run_audit")
+FEED_TABLES = ("feed_files", "raw_products", "stock_snapshot", "merged_files", "run_audit", "page_requests", "shelf_stock")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.rules import stock_status as status_rule
-from shelfwise.operators import alerts, audit, clean, forecast, history, landing_reports, merge, quality, reports, sketches
+from shelfwise.operators import alerts, audit, clean, fetch_log, forecast, history, landing_reports, merge, quality, reports, shelf, sketches
 from shelfwise.plans import bronze as bronze_job
 from shelfwise.plans import gold as gold_job
 from shelfwise.plans import compaction, orchestration, reload
@@ -85,6 +85,17 @@ def alert_messages(spark, data_dir):
     return store.read_appended("gold", "alert_outbox")
 
 
+def alert_changes(spark, data_dir):
+    """Products whose low-stock level changes by the next silver run; each worse one goes to the outbox."""
+    store = LakeStore.fresh(spark, "alert_changes")
+    snapshot = _inventory(spark, data_dir)
+    pending = merge.pending_versions(_t(spark, data_dir, "raw_products"), _t(spark, data_dir, "merged_files"))
+    before, after = (merge.upsert_latest(snapshot, rows) for rows in (pending.where("false"), pending))
+    changes = store.overwrite(alerts.alert_changes(before, after), "silver", "alert_changes")
+    store.append(changes.where("change = 'worse'"), "gold", "alert_outbox")
+    return changes
+
+
 def low_stock_preview(spark, data_dir):
     """Low-stock rows with product name, category and brand, for a quick look."""
     return reports.low_stock_preview(_low(spark, data_dir), _products(spark, data_dir))
@@ -127,6 +138,12 @@ def approx_heavy_products(spark, data_dir):
     return sketches.heavy_products(_t(spark, data_dir, "raw_products"))
 
 
+# shelf counts ------------------------------------------------------------------
+def reorder_points(spark, data_dir, lead_days: int = 7):
+    """Per product, the stock at which to reorder so that sales during delivery do not empty the shelf."""
+    return shelf.reorder_points(_t(spark, data_dir, "shelf_stock"), lead_days)
+
+
 # forecasting -------------------------------------------------------------------
 def stockout_forecast(spark, data_dir):
     """Chance that each product's next feed version is low on stock (shrunk Markov estimate)."""
@@ -384,6 +401,15 @@ def rewritten_landing_files(spark, data_dir):
     return landing_reports.rewritten_landing_files(_landing(spark, data_dir), _t(spark, data_dir, "raw_products"))
 
 
+def fetch_reconciliation(spark, data_dir):
+    """Every page of each catalogue fetch and whether it landed; those that did not are written down to be fetched again."""
+    store = LakeStore.fresh(spark, "fetch_reconciliation")
+    landed = _landing(spark, data_dir).select("file_path").union(_t(spark, data_dir, "raw_products").select("source_file"))
+    pages = store.overwrite(fetch_log.fetch_reconciliation(_t(spark, data_dir, "page_requests"), landed), "bronze", "fetched_pages")
+    store.overwrite(pages.where("state <> 'landed'"), "bronze", "pages_to_fetch")
+    return pages
+
+
 # layer jobs ------------------------------------------------------------------------
 def bronze_load(spark, data_dir, run_time=DEFAULT_RUN_TIME):
     """The incremental raw load over the landing table; returns the rows appended."""

@@ -14,7 +14,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-FEED_TABLES = ("feed_files", "raw_products", "stock_snapshot", "merged_files", "run_audit")
+FEED_TABLES = ("feed_files", "raw_products", "stock_snapshot", "merged_files", "run_audit", "page_requests", "shelf_stock")
 
 
 def data_root() -> str:
@@ -49,7 +49,7 @@ def duck(data_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in FEED_TABLES:
+    for t in (t for t in FEED_TABLES if os.path.exists(f"{data_dir}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
