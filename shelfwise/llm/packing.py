@@ -71,15 +71,18 @@ def _measured(path: str):
     return work
 
 
-def measured(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def measured(documents: DataFrame, tokenizer: str | None = None, no_duplicates: bool = False) -> DataFrame:
     """(doc_id, source, size, cluster) of each document: its tokens with an end token, and its duplicate cluster.
 
-    The cluster is the document's group of near duplicates. Documents are told
-    apart by a hash of doc_id and text, so those without a doc_id have one too.
+    The cluster is the document's group of near duplicates, or with
+    `no_duplicates` the document alone. Documents are told apart by a hash of
+    doc_id and text, so those without a doc_id have one too.
     """
     plain = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("source").alias("source"), F.col("text").cast("string").alias("text"))
     plain = plain.withColumn("row", F.xxhash64("doc_id", "text"))
     sizes = plain.mapInArrow(_measured(tokenizer_path(tokenizer)), "doc_id long, source long, size long, row long")
+    if no_duplicates:
+        return sizes.withColumnRenamed("row", "cluster")
     groups = near_duplicates(plain.select(F.col("row").alias("doc_id"), "text"))
     clusters = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("cluster"))
     return sizes.join(clusters, "row").select("doc_id", "source", "size", "cluster")
@@ -98,15 +101,16 @@ def _packed(capacity: int):
     return work
 
 
-def packed(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
+def packed(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, no_duplicates: bool = False) -> DataFrame:
     """(sequence, place, doc_id, start, n_tokens): which tokens of which document stand where in each training sequence.
 
     Every token of every document, with its end token, is in one sequence.
     Null and empty texts are an end token alone; null sources count as one
     source, and repeated rows are packed as often as they occur. No documents
-    give no rows.
+    give no rows. `no_duplicates` says that the documents have been rid of
+    near duplicates, which are then not looked for again.
     """
-    sizes = saved(measured(documents, tokenizer))
+    sizes = saved(measured(documents, tokenizer, no_duplicates))
     pieces = sizes.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(capacity).cast("long")))).withColumn(
         "size", F.least(F.col("size") - F.col("start"), F.lit(capacity))
     )

@@ -155,6 +155,22 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of batches sorted by a key, cut so that no run of one key is parted; small runs stay together."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield batch.slice(0, last)
+        held = batch.slice(last)
+    if held is not None:
+        yield held
+
+
 def overlaps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sizes of the intersections of all pairs of n sets, given as distinct hashes with their n+1 offsets."""
     n = len(first) - 1
