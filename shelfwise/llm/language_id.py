@@ -78,12 +78,16 @@ def learned_network(labelled: DataFrame, learnt: int = LEARNT) -> tuple[list[str
     It is trained in one task on up to `learnt` texts of each language, those
     with the least hashes of their doc_ids.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= learnt).select("doc_id", "lang")
-    languages = sorted(r.lang for r in chosen.select("lang").distinct().collect())
+    ids = labelled.select("doc_id", "lang").withColumn("draw", F.xxhash64("doc_id").bitwiseAND(2**31 - 1))
+    sizes = ids.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    languages = sorted(r.lang for r in sizes.select("lang").collect())
     if not languages:
         return [], {}
-    texts = labelled.join(chosen.distinct(), ["doc_id", "lang"], "left_semi")
+    # About twice as many as are needed, plus some for rare languages, are put in order.
+    few = ids.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < (2 * learnt + 50) * 2**31)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = few.withColumn("turn", turn).where(F.col("turn") <= learnt).select("doc_id", "lang").distinct()
+    texts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")  # at most `learnt` rows for each language
     mixed = F.xxhash64("doc_id", F.lit(1))  # another order than that of the choice, in which frequent languages come first
     rows = texts.repartition(1).sortWithinPartitions(mixed).mapInArrow(_trained(languages), "name string, weights binary").collect()
     shapes = {k: v.shape for k, v in new_weights(len(languages)).items()}
