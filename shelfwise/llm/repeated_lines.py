@@ -17,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.candidates import BLOCK, blocks, once, with_sizes
+from shelfwise.llm.candidates import BLOCK, blocks, once, pairs, with_sizes
 from shelfwise.llm.columns import free_name
 from shelfwise.llm.storage import saved, written
-from shelfwise.llm.text import HASH_BITS, MULTIPLIERS, Words, distinct, lines, mix, overlaps, runs, slices
+from shelfwise.llm.text import HASH_BITS, MULTIPLIERS, Words, distinct, lines, mix, ordered, shared_sizes, slices, whole_runs
 
 SIMILARITY = 80
 #: Words are counted in so many groups; any order is correct, and rare words first is fast.
 COUNT_BITS = 16
 
-_LINE = "doc_id long, row long, line int, item long, size int"
+LISTED = ["doc_id", "row", "line", "item"]
+_LINE = "doc_id long, row long, line int, item long"
+#: A line that is more than one in so many of all is frequent; there are fewer such lines than this.
+FREQUENT = 1 << 12
 
 
 def _word_sets(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,21 +43,30 @@ def _word_sets(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return text[keep], number[keep], hashes[np.repeat(keep, size)], np.r_[0, np.cumsum(size[keep])]
 
 
-def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _items(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """One hash for each set of words."""
+    return pa.array((np.add.reduceat(mix(hashes * MULTIPLIERS[3]), first[:-1]) if len(first) > 1 else np.zeros(0, np.uint64)).view(np.int64))
+
+
+def _listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each line with words; then, without a line, how often the words of each group occur in the task."""
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     for batch in batches:
-        for _, data, at in slices(batch):
-            counts += np.bincount((_word_sets(data, at)[2] & np.uint64(len(counts) - 1)).astype(np.int64), minlength=len(counts))
+        for part, data, at in slices(batch):
+            text, number, hashes, first = _word_sets(data, at)
+            counts += np.bincount((hashes & np.uint64(len(counts) - 1)).astype(np.int64), minlength=len(counts))
+            of = pa.array(text)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(of), part.column("row").take(of), pa.array(number.astype(np.int32)), _items(hashes, first)], LISTED)
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["words", "count"])
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used]), pa.nulls(len(used), pa.int32()), pa.nulls(len(used), pa.int64())], LISTED)
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """How often the words of each of the 2**COUNT_BITS groups occur; as many rows at most come to the driver."""
-    counts = np.zeros(1 << COUNT_BITS, np.uint32)
-    for words, count in texts.mapInArrow(_counted, "words int, count long").groupBy("words").agg(F.sum("count")).collect():
-        counts[words] = min(count, 2**32 - 1)
-    return counts
+def _rarity(listed: DataFrame) -> np.ndarray:
+    """For each of the 2**COUNT_BITS groups of words, a number of 16 bits that grows with how often they occur."""
+    counts = np.zeros(1 << COUNT_BITS)
+    found = listed.where("line IS NULL").groupBy("doc_id").agg(F.sum("row").alias("n")).toArrow()
+    counts[found["doc_id"].to_numpy()] = found["n"].to_numpy()
+    return (1024 * np.log2(counts + 1)).astype(np.uint64)
 
 
 def _parities(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,54 +75,43 @@ def _parities(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), begin).view(np.int64) if len(begin) else np.zeros(0, np.int64) for half in (upper, ~upper))
 
 
-def _described(counts: np.ndarray | None, percent: int):
-    """Rows for the lines; with counts, also their parities and the hashes of their first words by rarity.
+def _described(rarity: np.ndarray, percent: int):
+    """Rows for the lines, with their parities and the hashes of their first words by rarity.
 
-    A line so short that one more word is too great a difference resembles only equal sets, and has no first words.
+    A line so short that one more word is too great a difference resembles only equal sets, and is left out.
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, at in slices(batch):
                 text, number, hashes, first = _word_sets(data, at)
                 size, begin = np.diff(first), first[:-1]
-                items = np.add.reduceat(mix(hashes * MULTIPLIERS[3]), begin) if len(begin) else np.zeros(0, np.uint64)
-                rows = [part.column("doc_id").take(pa.array(text)), part.column("row").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(items.view(np.int64)), pa.array(size.astype(np.int32))]
-                names = ["doc_id", "row", "line", "item", "size"]
-                if counts is not None:
-                    of = np.repeat(np.arange(len(size)), size)
-                    order = np.lexsort((hashes, counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)], of))
-                    length = np.where(100 * size >= percent * (size + 1), size - -(-size * percent // 100) + 1, 0)
-                    chosen = hashes[order][np.arange(len(hashes)) - begin[of] < length[of]]
-                    rows.extend(pa.array(half) for half in _parities(hashes, begin))
-                    rows.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array((chosen & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32))))
-                    names.extend(["upper", "lower", "words"])
-                yield pa.RecordBatch.from_arrays(rows, names)
+                of = np.repeat(np.arange(len(size)), size)
+                ranked = (rarity[(hashes & np.uint64(len(rarity) - 1)).astype(np.int64)] << np.uint64(HASH_BITS - 16)) | (hashes >> np.uint64(16))
+                ranked = ordered(ranked, of, len(size))
+                length = np.where(100 * size >= percent * (size + 1), size - -(-size * percent // 100) + 1, 0)
+                chosen = ranked[np.arange(len(hashes)) - begin[of] < length[of]]
+                keep = pa.array(length > 0)
+                rows = [part.column("doc_id").take(pa.array(text)), part.column("row").take(pa.array(text)), pa.array(number.astype(np.int32)), _items(hashes, first), pa.array(size.astype(np.int32))]
+                rows.extend(pa.array(half) for half in _parities(hashes, begin))
+                rows.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)), pa.array((chosen & np.uint64(2**32 - 1)).astype(np.uint32).view(np.int32))))
+                yield pa.RecordBatch.from_arrays(rows, ["doc_id", "row", "line", "item", "size", "upper", "lower", "words"]).filter(keep)
 
     return work
 
 
 def _possible(percent: int):
-    """The rows of each task that could resemble another row of it, held against each other in squares of BLOCK rows."""
+    """The rows of each task that could resemble another row of it."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, "task"):
-            if len(group) == 1:
-                continue
-            size, place = (group[c].to_numpy().astype(np.int64) for c in ("size", "place"))
-            upper, lower = (group[c].to_numpy().view(np.uint64) for c in ("upper", "lower"))
-            could = np.zeros(len(size), bool)
-            for i in range(0, len(size), BLOCK):
-                for j in range(i, len(size), BLOCK):
-                    a, b = (slice(i, i + BLOCK), None), (None, slice(j, j + BLOCK))
-                    total = size[a] + size[b]
-                    most = (total - np.bitwise_count(upper[a] ^ upper[b]) - np.bitwise_count(lower[a] ^ lower[b])) // 2
-                    most = np.minimum(most, np.minimum((size - place)[a], (size - place)[b]))
-                    met = (100 + percent) * most >= percent * total
-                    if i == j:
-                        np.fill_diagonal(met, False)
-                    could[i : i + BLOCK] |= met.any(1)
-                    could[j : j + BLOCK] |= met.any(0)
-            if could.any():
-                yield from group.filter(pa.array(could)).select(["task", "item"]).combine_chunks().to_batches()
+        for batch in whole_runs(batches, "task"):
+            size, place = (batch[c].to_numpy().astype(np.int64) for c in ("size", "place"))
+            upper, lower = (batch[c].to_numpy() for c in ("upper", "lower"))
+            rest, could = size - place, np.zeros(len(size), bool)
+            for a, b in pairs(batch["task"].to_numpy()):
+                total = size[a] + size[b]
+                most = (total - np.bitwise_count(upper[a] ^ upper[b]) - np.bitwise_count(lower[a] ^ lower[b])) // 2
+                met = (100 + percent) * np.minimum(most, np.minimum(rest[a], rest[b])) >= percent * total
+                could[a[met]] = could[b[met]] = True
+            yield batch.select(["task", "item"]).filter(pa.array(could))
 
     return work
 
@@ -125,29 +126,32 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(np.arange(part.num_rows), wanted.value_lengths().to_numpy())
             keep = np.isin((text << 32) | number, (owner << 32) | flat)
             size = np.diff(first)
-            items = np.add.reduceat(mix(hashes * MULTIPLIERS[3]), first[:-1]) if len(size) else np.zeros(0, np.uint64)
             kept = pa.array(text[keep])
             yield pa.RecordBatch.from_arrays(
-                [part.column("place").take(kept), part.column("row").take(kept), pa.array(number[keep].astype(np.int32)), pa.array(items[keep].view(np.int64)),
+                [part.column("place").take(kept), part.column("row").take(kept), pa.array(number[keep].astype(np.int32)), _items(hashes, first).filter(pa.array(keep)),
                  pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size[keep])].astype(np.int32)), pa.array(hashes[np.repeat(keep, size)].view(np.int64)))],
                 ["doc_id", "row", "line", "item", "words"],
             )
 
 
-def _earliest(percent: int):
-    """For each line of a task that resembles an earlier one: the earliest."""
+def _earlier(percent: int):
+    """For each line of a task that resembles an earlier one: such a line."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, "task"):
-            group = group.sort_by([("doc_id", "ascending"), ("row", "ascending"), ("line", "ascending")]).combine_chunks()
-            words = group["words"].combine_chunks()
-            size = words.value_lengths().to_numpy().astype(np.int64)
-            common = overlaps(words.flatten().to_numpy(), np.r_[0, np.cumsum(size)])
-            link = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-            np.fill_diagonal(link, True)
-            least = link.argmax(1)
+        for batch in whole_runs(batches, "task"):
+            batch = batch.sort_by([(c, "ascending") for c in ("task", "doc_id", "row", "line")])
+            words = batch["words"]
+            hashes, size = words.flatten().to_numpy(), words.value_lengths().to_numpy().astype(np.int64)
+            numbers = np.unique(hashes, return_inverse=True)[1].astype(np.uint64)
+            first, least = np.r_[0, np.cumsum(size)], np.arange(len(size))
+            for a, b in pairs(batch["task"].to_numpy()):
+                close = (least[b] == b) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+                a, b = a[close], b[close]
+                common = shared_sizes(numbers, first, a, b)
+                link = 100 * common >= percent * (size[a] + size[b] - common)
+                least[b[link]] = a[link]
             later = np.flatnonzero(least < np.arange(len(least)))
-            first = group.take(pa.array(least[later]))
-            yield from pa.table({"item": group["item"].take(pa.array(later)), **{c: first[c] for c in ("doc_id", "row", "line")}}).to_batches()
+            spot = batch.take(pa.array(least[later]))
+            yield pa.RecordBatch.from_arrays([batch["item"].take(pa.array(later)), *(spot[c] for c in ("doc_id", "row", "line"))], ["item", "doc_id", "row", "line"])
 
     return work
 
@@ -184,8 +188,9 @@ def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> D
     body, smallest = F.col("text").cast("string"), F.lit(-(2**63))
     texts = documents.withColumn(row, F.xxhash64("doc_id", "text"))
     narrow = texts.select(F.coalesce(F.col("doc_id").cast("long"), smallest).alias("doc_id"), F.col(row).alias("row"), body.alias("text"))
-    described = narrow.mapInArrow(_described(word_counts(narrow), percent), f"{_LINE}, upper long, lower long, words array<int>")
-    items = written(described.where(F.size("words") > 0).groupBy("item", "size", "upper", "lower").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("one")).select("item", "size", "upper", "lower", "one.*"), "line-sets")
+    listed = written(narrow.mapInArrow(_listed, _LINE), "lines")
+    described = narrow.mapInArrow(_described(_rarity(listed), percent), f"{_LINE}, size int, upper long, lower long, words array<int>")
+    items = written(described.groupBy("item", "size", "upper", "lower").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("one")).select("item", "size", "upper", "lower", "one.*"), "line-sets")
     # The place is that of the shared word in the order of rarity. For the first word that two lines share it bounds the rest.
     first = items.select("item", "size", "upper", "lower", F.posexplode("words").alias("place", "node"))
     alike = _dealt_by_word(first).repartition("task").sortWithinPartitions("task")
@@ -203,12 +208,17 @@ def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> D
     asked = asked.toDF(*names).withColumns({"place": F.coalesce(F.col("place").cast("long"), smallest), "body": F.col("body").cast("string")})
     sets = asked.mapInArrow(_sets, "doc_id long, row long, line int, item long, words array<long>").dropDuplicates(["item"])
     compared = members.join(sets, "item").repartition("task").sortWithinPartitions("task")
-    near = compared.mapInArrow(_earliest(percent), "item long, doc_id long, row long, line int")
+    near = compared.mapInArrow(_earlier(percent), "item long, doc_id long, row long, line int")
 
     spot = F.struct("doc_id", "row", "line")
-    every = narrow.mapInArrow(_described(None, percent), _LINE)
+    every = listed.where("line IS NOT NULL")
     firsts = every.select("item", spot.alias("spot")).union(near.select("item", spot.alias("spot"))).groupBy("item").agg(F.min("spot").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    gone = every.join(firsts, "item").where(spot > F.col("first")).groupBy(F.col("row").alias("key")).agg(F.collect_set("line").alias("gone"))
+    firsts = written(firsts, "first-lines")
+    # The many rows of a frequent line meet its first place where they are, instead of in one task.
+    often = F.col("n") > max(BLOCK, every.count() // FREQUENT)
+    frequent = F.broadcast(firsts.where(often))
+    others = every.join(frequent.select("item"), "item", "left_anti").join(firsts.where(~often), "item")
+    gone = every.join(frequent, "item").union(others).where(spot > F.col("first")).groupBy(F.col("row").alias("key")).agg(F.collect_set("line").alias("gone"))
 
     lost, key = free_name(documents, "lost"), free_name(documents, "key")
     left = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains(lost, i))

@@ -124,16 +124,20 @@ def lines(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return start, end, np.repeat(np.arange(len(at) - 1), breaks + 1)
 
 
+def ordered(hashes: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of HASH_BITS bits in ascending order within each of n groups; the groups are ascending."""
+    result = np.empty_like(hashes)
+    for low in range(0, n, SLICE_DOCS):
+        i, j = np.searchsorted(groups, [low, low + SLICE_DOCS])
+        keys = np.sort(((groups[i:j] - low).astype(np.uint64) << np.uint64(HASH_BITS)) | hashes[i:j])
+        result[i:j] = keys & np.uint64((1 << HASH_BITS) - 1)
+    return result
+
+
 def distinct(hashes: np.ndarray, groups: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each group in ascending order, and the n+1 offsets by group."""
-    if n <= SLICE_DOCS:
-        keys = np.sort((groups.astype(np.uint64) << np.uint64(HASH_BITS)) | hashes)
-        keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
-        first = np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(n + 1, dtype=np.uint64))
-        return keys & np.uint64((1 << HASH_BITS) - 1), first
-    order = np.lexsort((hashes, groups))
-    hashes, groups = hashes[order], groups[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (groups[1:] != groups[:-1])]
+    """The distinct hashes of each group in ascending order, and the n+1 offsets by group; the groups are ascending."""
+    hashes, new = ordered(hashes, groups, n), np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (groups[1:] != groups[:-1])
     return hashes[new], np.searchsorted(groups[new], np.arange(n + 1))
 
 
@@ -188,3 +192,20 @@ def overlaps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(used.any(1)) if n > 64 else np.arange(n)
         common[np.ix_(rows, rows)] += used[rows] @ used[rows].T
     return common.astype(np.int64)
+
+
+def shared_sizes(words: np.ndarray, first: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets a[i] and b[i], given as distinct numbers below 2**32 with their n+1 offsets."""
+    both, size = np.stack([a, b], 1), np.diff(first)
+    ends = np.cumsum(size[both].sum(1))
+    common, i = np.zeros(len(a), np.int64), 0
+    while i < len(a):
+        j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + SLICE_BYTES, "right")))
+        sets = both[i:j].ravel()
+        length = size[sets]
+        place = np.arange(length.sum()) + np.repeat(first[sets] - np.cumsum(length) + length, length)
+        keys = np.sort((np.repeat(np.arange(len(sets), dtype=np.uint64) >> np.uint64(1), length) << np.uint64(32)) | words[place])
+        twice = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(32)
+        common[i:j] = np.bincount(twice.astype(np.int64), minlength=j - i)
+        i = j
+    return common
