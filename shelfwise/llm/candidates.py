@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 #: Items that are compared with each other at once in one task.
 BLOCK = 512
-#: Up to this length, many runs of rows are paired in one step.
-SHORT = 64
 
 
 def with_sizes(rows: DataFrame, key: str = "node") -> DataFrame:
@@ -51,16 +49,11 @@ def blocks(members: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
-def pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of places with the same key once, the lower first, in arrays no longer than `keys`; the keys are sorted."""
-    edge = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, np.int64)
-    length = np.diff(edge)
-    behind = np.repeat(np.where(length <= SHORT, edge[1:], 0), length) - np.arange(len(keys)) - 1
+def pairs(end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each place with every later one before its `end`, in arrays no longer than `end`: first all next places, then those after them."""
+    behind = end - np.arange(len(end)) - 1
     low, step = np.flatnonzero(behind > 0), 1
     while len(low):
         yield low, low + step
         step += 1
         low = low[behind[low] >= step]
-    for start, end in zip(edge[:-1][length > SHORT].tolist(), edge[1:][length > SHORT].tolist()):
-        for i in range(start, end - 1):
-            yield np.full(end - 1 - i, i), np.arange(i + 1, end)

@@ -24,7 +24,9 @@ from shelfwise.llm.text import HASH_BITS, MULTIPLIERS, Words, distinct, lines, m
 
 SIMILARITY = 80
 #: Words are counted in so many groups; any order is correct, and rare words first is fast.
-COUNT_BITS = 16
+COUNT_BITS = 20
+#: Rows of shared words are counted in so many groups, to find the words with very many.
+DEALT_BITS = 16
 
 LISTED = ["doc_id", "row", "line", "item"]
 _LINE = "doc_id long, row long, line int, item long"
@@ -66,7 +68,7 @@ def _rarity(listed: DataFrame) -> np.ndarray:
     counts = np.zeros(1 << COUNT_BITS)
     found = listed.where("line IS NULL").groupBy("doc_id").agg(F.sum("row").alias("n")).toArrow()
     counts[found["doc_id"].to_numpy()] = found["n"].to_numpy()
-    return (1024 * np.log2(counts + 1)).astype(np.uint64)
+    return (1024 * np.log2(counts + 1)).astype(np.uint16)
 
 
 def _parities(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +88,7 @@ def _described(rarity: np.ndarray, percent: int):
                 text, number, hashes, first = _word_sets(data, at)
                 size, begin = np.diff(first), first[:-1]
                 of = np.repeat(np.arange(len(size)), size)
-                ranked = (rarity[(hashes & np.uint64(len(rarity) - 1)).astype(np.int64)] << np.uint64(HASH_BITS - 16)) | (hashes >> np.uint64(16))
+                ranked = (rarity[(hashes & np.uint64(len(rarity) - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(HASH_BITS - 16)) | (hashes >> np.uint64(16))
                 ranked = ordered(ranked, of, len(size))
                 length = np.where(100 * size >= percent * (size + 1), size - -(-size * percent // 100) + 1, 0)
                 chosen = ranked[np.arange(len(hashes)) - begin[of] < length[of]]
@@ -100,17 +102,20 @@ def _described(rarity: np.ndarray, percent: int):
 
 
 def _possible(percent: int):
-    """The rows of each task that could resemble another row of it."""
+    """The rows of each task that could resemble another row of it; they come in the order of task and size."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "task"):
-            size, place = (batch[c].to_numpy().astype(np.int64) for c in ("size", "place"))
+            task, size, place = (batch[c].to_numpy().astype(np.int64) for c in ("task", "size", "place"))
             upper, lower = (batch[c].to_numpy() for c in ("upper", "lower"))
             rest, could = size - place, np.zeros(len(size), bool)
-            for a, b in pairs(batch["task"].to_numpy()):
+            run = np.cumsum(np.r_[True, task[1:] != task[:-1]]) << 32
+            for a, b in pairs(np.searchsorted(run | size, run | (100 * size // percent), "right")):
                 total = size[a] + size[b]
-                most = (total - np.bitwise_count(upper[a] ^ upper[b]) - np.bitwise_count(lower[a] ^ lower[b])) // 2
-                met = (100 + percent) * np.minimum(most, np.minimum(rest[a], rest[b])) >= percent * total
-                could[a[met]] = could[b[met]] = True
+                least = -(-percent * total // (100 + percent))
+                near = np.minimum(rest[a], rest[b]) >= least
+                a, b, most = a[near], b[near], (total - 2 * least)[near]
+                near = np.bitwise_count(upper[a] ^ upper[b]) + np.bitwise_count(lower[a] ^ lower[b]) <= most
+                could[a[near]] = could[b[near]] = True
             yield batch.select(["task", "item"]).filter(pa.array(could))
 
     return work
@@ -139,11 +144,11 @@ def _earlier(percent: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "task"):
             batch = batch.sort_by([(c, "ascending") for c in ("task", "doc_id", "row", "line")])
-            words = batch["words"]
+            task, words = batch["task"].to_numpy(), batch["words"]
             hashes, size = words.flatten().to_numpy(), words.value_lengths().to_numpy().astype(np.int64)
             numbers = np.unique(hashes, return_inverse=True)[1].astype(np.uint64)
             first, least = np.r_[0, np.cumsum(size)], np.arange(len(size))
-            for a, b in pairs(batch["task"].to_numpy()):
+            for a, b in pairs(np.searchsorted(task, task, "right")):
                 close = (least[b] == b) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
                 a, b = a[close], b[close]
                 common = shared_sizes(numbers, first, a, b)
@@ -159,13 +164,13 @@ def _earlier(percent: int):
 def _dealt_by_word(rows: DataFrame) -> DataFrame:
     """Adds `task`: the rows of a word, or a pair of parts of them where a word could have far more rows than most.
 
-    Rows are counted in groups of words, at most 2**COUNT_BITS, so the counts
+    Rows are counted in groups of words, at most 2**DEALT_BITS, so the counts
     can be broadcast. No word has more rows than its group.
     """
-    group = F.col("node").bitwiseAND((1 << COUNT_BITS) - 1)
+    group = F.col("node").bitwiseAND((1 << DEALT_BITS) - 1)
     counts = rows.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("rows"))
     counts = saved(counts)
-    usual = max(BLOCK, 4 * (counts.agg(F.sum("rows")).first()[0] or 0) >> COUNT_BITS)
+    usual = max(BLOCK, 4 * (counts.agg(F.sum("rows")).first()[0] or 0) >> DEALT_BITS)
     many = F.broadcast(counts.where(F.col("rows") > usual))
     sizes = rows.join(many, group == many.group, "left").drop("group").withColumnsRenamed({"size": "words", "rows": "size"})
     return blocks(sizes.fillna(1, ["size"]), usual).drop("size", "node").withColumnRenamed("words", "size")
@@ -193,9 +198,9 @@ def without_repeated_lines(documents: DataFrame, percent: int = SIMILARITY) -> D
     items = written(described.groupBy("item", "size", "upper", "lower").agg(F.min(F.struct("doc_id", "row", "line", "words")).alias("one")).select("item", "size", "upper", "lower", "one.*"), "line-sets")
     # The place is that of the shared word in the order of rarity. For the first word that two lines share it bounds the rest.
     first = items.select("item", "size", "upper", "lower", F.posexplode("words").alias("place", "node"))
-    alike = _dealt_by_word(first).repartition("task").sortWithinPartitions("task")
-    members = saved(alike.mapInArrow(_possible(percent), "task long, item long").withColumnRenamed("task", "node"))
-    members = saved(blocks(once(with_sizes(members))).select("task", "item"))
+    alike = _dealt_by_word(first).repartition("task").sortWithinPartitions("task", "size")
+    members = written(alike.mapInArrow(_possible(percent), "task long, item long").withColumnRenamed("task", "node"), "line-groups")
+    members = written(blocks(once(with_sizes(members))).select("task", "item"), "line-tasks")
     spots = items.join(members.select("item").distinct(), "item", "left_semi")
 
     # Both uses of `dealt` have all columns, so they read one shuffle of the texts.

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session; on a local master without one, a new temporary folder."""
@@ -35,7 +37,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
-    """The table, written to the shared folder as Parquet and read back; smaller than a checkpoint where there are many rows."""
-    folder = new_folder(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+    """The table, written to the shared folder as Parquet and read back; smaller than a checkpoint where there are many rows.
+
+    The shuffle files of the write are removed with its end, since nothing reads them again.
+    """
+    spark, folder = table.sparkSession, new_folder(table.sparkSession, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(table.schema).parquet(folder)
