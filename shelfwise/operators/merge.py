@@ -9,7 +9,7 @@ replaces a MERGE statement, which plain Parquet does not have.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.rules import stock_status
@@ -134,33 +134,39 @@ def merge_rows(snapshot: DataFrame, source: DataFrame, policy: StockPolicy = DEF
     rows are inserted, stale and equal-time ones too; unmatched target rows
     stay. When one target row matches two or more source rows, the result is
     a single row with ``error = 'MULTIPLE_MATCH'``. Copies of a target row
-    are matched as one row and written back as many times as they occur.
+    are each updated or kept.
     """
     cols = ["product_id", "stock", "price", "ingestion_time", "source_file", "stock_status"]
     src = source.select(
         "product_id", "stock", "price", "ingestion_time", "source_file",
         stock_status("stock", policy).alias("stock_status"),
     )
-    target = snapshot.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    t = target.alias("t")
-    s = src.alias("s")
-    cond = (F.col("t.product_id") == F.col("s.product_id")) & (
-        F.col("t.ingestion_time") < F.col("s.ingestion_time")
+    # The two newest source rows of a product tell whether a target row has no match, one or more,
+    # and its oldest target row tells which source rows match nothing. So no two rows are paired.
+    newest_first = Window.partitionBy("product_id").orderBy(F.desc_nulls_last("ingestion_time"))
+    newest = (
+        src.withColumn("_turn", F.row_number().over(newest_first))
+        .where(F.col("_turn") <= 2)
+        .groupBy(F.col("product_id").alias("_id"))
+        .agg(
+            F.max(F.when(F.col("_turn") == 1, F.struct(*cols))).alias("_src"),
+            F.max(F.when(F.col("_turn") == 2, F.col("ingestion_time"))).alias("_second"),
+        )
     )
-    matched = t.join(s, cond, "left")
-    per_target = matched.groupBy(*[F.col(f"t.{c}").alias(c) for c in cols], F.col("t._copies").alias("_copies")).agg(
-        F.count(F.col("s.product_id")).alias("_matches"),
-        F.max(F.struct(*[F.col(f"s.{c}").alias(c) for c in cols])).alias("_src"),
+    target = snapshot.select(*cols)
+    per_target = target.join(newest, F.col("product_id") == F.col("_id"), "left").withColumn(
+        "_matches",
+        F.when(F.col("ingestion_time") < F.col("_second"), 2)
+        .when(F.col("ingestion_time") < F.col("_src.ingestion_time"), 1)
+        .otherwise(0),
     )
     worst = F.coalesce(per_target.agg(F.max("_matches")).scalar(), F.lit(0))
     kept_or_updated = per_target.where(worst < 2).select(
-        *[
-            F.when(F.col("_matches") == 1, F.col(f"_src.{c}")).otherwise(F.col(c)).alias(c)
-            for c in cols
-        ],
-        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_n"),
-    ).drop("_n")
-    inserted = s.join(t, cond, "left_anti").where(worst < 2).select(*[F.col(f"s.{c}").alias(c) for c in cols])
+        *[F.when(F.col("_matches") == 1, F.col(f"_src.{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    )
+    oldest = target.groupBy(F.col("product_id").alias("_id")).agg(F.min("ingestion_time").alias("_oldest"))
+    matches = F.coalesce(F.col("_oldest") < F.col("ingestion_time"), F.lit(False))
+    inserted = src.join(oldest, F.col("product_id") == F.col("_id"), "left").where(~matches).where(worst < 2).select(*cols)
     ok = kept_or_updated.unionByName(inserted).withColumn("error", F.lit(None).cast("string"))
     failed = (
         per_target.agg(F.max("_matches").alias("_m"))

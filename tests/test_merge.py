@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators.merge import merge_rows, upsert_latest
 from tests.helpers import T1, T2, T3, pending, snapshot
@@ -62,3 +63,13 @@ def test_null_position_is_lowest(spark):
     t = spark.createDataFrame([(1, 5, 1.0, T1, "a.json", None, "Low")], snapshot(spark, []).schema)
     s = pending(spark, [(1, 8, T1, "a.json", 0)])
     assert upsert_latest(t, s).collect()[0].stock == 8
+
+
+def test_a_product_with_very_many_rows_is_not_paired_with_itself(spark):
+    """Made-up rows of one product, 200,000 on either side: 20 thousand million pairs if they were joined."""
+    n = 200_000
+    times = "timestamp'2025-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, {})"
+    rows = spark.range(n).selectExpr("1L AS product_id", "id AS stock", "1.0D AS price", f"{times.format('id')} AS ingestion_time", "'a.json' AS source_file", "id AS source_pos", "'Low' AS stock_status")
+    stale = rows.withColumn("ingestion_time", F.expr(f"ingestion_time - interval {n} seconds"))
+    assert [r.error for r in merge_rows(rows, rows).collect()] == ["MULTIPLE_MATCH"]
+    assert merge_rows(rows, stale).count() == 2 * n
