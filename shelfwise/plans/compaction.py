@@ -51,7 +51,10 @@ def compact_raw_table(store: LakeStore, raw: DataFrame | None = None) -> Compact
         finish_loads(store)
         raw = store.read_appended(RAW_LAYER, RAW_TABLE)
     counted = Observation("compacted_rows")
-    once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Repeats are rare, so rows are dealt out before they are grouped: a task that reads a
+    # well-compressed file would else hold all of its rows at once to find few of them.
+    dealt_out = raw.repartition("ingestion_time", "source_file", "source_pos")
+    once = dealt_out.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     once = once.observe(counted, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_copies"), F.lit(0)).alias("copies"))
     dealt = once.drop("_copies").withColumn(DAY, utc_date("ingestion_time")).hint("rebalance", DAY)
     part = store.stage(dealt, RAW_LAYER, RAW_TABLE, partition_by=DAY)
