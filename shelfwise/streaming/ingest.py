@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.merge import unabsorbed
-from shelfwise.sources.landing import raw_rows
+from shelfwise.sources.landing import list_in_few_tasks, raw_rows
 
 
 def landing_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files as a stream of ``(file_path, modified_at, size_bytes, body)``, one row per file."""
+    list_in_few_tasks(spark)
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

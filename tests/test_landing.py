@@ -12,8 +12,9 @@ import pytest
 
 from shelfwise.operators import landing_reports
 from shelfwise.plans.bronze import bronze_load, bronze_load_folder
-from shelfwise.sources.landing import read_landing
+from shelfwise.sources.landing import list_landing, read_landing
 from shelfwise.sources.tables import LakeStore
+from shelfwise.streaming.ingest import landing_stream
 
 BIG_ID = 9007199254740993  # 2^53 + 1: a double would round it
 
@@ -100,3 +101,23 @@ def test_rewritten_path_is_ignored(spark, landing_dir):
     rewritten = listing.selectExpr("file_path", "modified_at", "size_bytes", "'{\"products\": [{\"id\": 99}]}' AS body")
     result = bronze_load(rewritten, loaded, store)
     assert result.rows_written == 0 and not result.wrote
+
+
+def test_many_files_are_listed_in_few_tasks(spark):
+    """Sixty made-up pages, each in a folder of its own."""
+    landing = tempfile.mkdtemp(prefix="shelfwise-many-")
+    for i in range(60):
+        os.makedirs(f"{landing}/p{i}")
+        with open(f"{landing}/p{i}/page.json", "w", encoding="utf-8") as fh:
+            fh.write('{"products": [{"id": 1}]}')
+    context = spark.sparkContext
+    context.setJobGroup("listing", "lists the pages")
+    try:
+        listing = list_landing(spark, landing)
+        landing_stream(spark, f"{landing}/*/*.json")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
+    assert listing.count() == 60
