@@ -7,11 +7,13 @@ import math
 import random
 import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from shelfwise.llm import fill_in_middle as fim
+from shelfwise.llm import recurrent_model
 from shelfwise.llm.byte_network import gradients, new_weights
 from shelfwise.llm.language_id import text_languages
 from shelfwise.llm.queries import vector_codes
@@ -127,6 +129,34 @@ def test_gradients_of_the_byte_network():
         assert math.isclose(g[k][at], slope, rel_tol=1e-3)
 
 
+def test_gradients_and_scores_of_the_recurrent_model():
+    """Gradients are the slopes of the mean loss, and texts scored side by side have the scores that they have alone."""
+    rng = np.random.default_rng(5)
+    tokens = rng.choice([0, 1, 2, 40, 41, 700, recurrent_model.OTHER], (6, 9))
+    w = {k: v.astype(float) for k, v in recurrent_model.new_weights(np.arange(recurrent_model.OTHER + 1)).items()}
+
+    def loss():
+        state, total = np.zeros((recurrent_model.HIDDEN, 9)), 0.0
+        for now, then in pairwise(tokens):
+            state = recurrent_model.step(w, now, state)[0]
+            total -= recurrent_model.log_chances(w, state.T, then).mean() / 5
+        return total
+
+    found, _ = recurrent_model._gradients(w, tokens, np.zeros((recurrent_model.HIDDEN, 9)))
+    for name, values in w.items():
+        place = np.unravel_index(np.abs(found[name]).argmax(), values.shape)
+        held, ends = values[place], []
+        for change in (1e-4, -1e-4):
+            values[place] = held + change
+            ends.append(loss())
+        values[place] = held
+        assert np.isclose((ends[0] - ends[1]) / 2e-4, found[name][place], rtol=1e-3)
+
+    texts = [np.r_[rng.choice([1, 40, 700], n), 0] for n in (3, 0, 12, 5)]
+    together = recurrent_model.score(w, np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])])
+    assert np.allclose(together, [recurrent_model.score(w, t, np.array([0, len(t)]))[0] for t in texts])
+
+
 def test_languages_of_held_out_texts(spark):
     table = spark.read.parquet(f"{data_root()}/sf0.1/documents.parquet")
     lang = {r.doc_id: r.lang for r in table.select("doc_id", "lang").collect()}
